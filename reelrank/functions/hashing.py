@@ -1,0 +1,62 @@
+"""Term-to-bucket hashing compatible with Spark MLlib's ``HashingTF``.
+
+``HashingTF`` buckets a term by 32-bit MurmurHash3 (x86 variant, seed 42) of its
+UTF-8 bytes, taken non-negative modulo the width.  Spark SQL's ``hash()`` uses
+an older variant that treats trailing bytes differently, so it cannot be used
+here.  The bucket is computed once per *distinct* term (the vocabulary) by a
+vectorised pandas UDF, then joined to the long-form counts.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_M32 = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
+    h = seed & _M32
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = _rotl((k * _C1) & _M32, 15)
+        h ^= (k * _C2) & _M32
+        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _M32
+    k = 0
+    for shift, b in enumerate(data[full:]):
+        k ^= b << (8 * shift)
+    if n % 4:
+        k = _rotl((k * _C1) & _M32, 15)
+        h ^= (k * _C2) & _M32
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def term_bucket(term: str, num_features: int) -> int:
+    """Bucket of one term, as ``HashingTF`` assigns it."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def bucket_column(terms: Column, num_features: int) -> Column:
+    """Column of ``HashingTF`` bucket numbers for a string column (apply to distinct terms)."""
+
+    @pandas_udf("int")
+    def _bucket(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: term_bucket(t, num_features)).astype("int32")
+
+    return _bucket(terms)

@@ -50,5 +50,5 @@ def valid_factors_cte(name: str, table: str) -> str:
     SELECT CAST(id AS INTEGER) AS id, features FROM {table}
     WHERE id IN (SELECT id FROM {table} GROUP BY id HAVING count(*) = 1)
       AND features IS NOT NULL AND len(features) = 10
-      AND list_bool_and(list_transform(features, x -> x IS NOT NULL AND isfinite(x)))
+      AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
 )"""

@@ -69,8 +69,12 @@ def duck(base_dir: str, sql: str):
 
 
 def _norm(v):
+    import numpy as np
+
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
