@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions import dot, rank_score
-from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn
+from reelrank.functions import rank_score
+from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn, score_tiles
 from reelrank.operators.topk import top_k, top_k_per_key
 
 # --- frequent items -----------------------------------------------------------------
@@ -175,49 +175,70 @@ def approx_cosine_topk(
 # --- inverted-file dot-product top-N ------------------------------------------------------
 
 
-def approx_dot_topn(users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 2) -> DataFrame:
+def approx_dot_topn(
+    users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 2, user_block: int = 4096,
+    max_block: int = 4096,
+) -> DataFrame:
     """Top-``n`` items per user by dot product, searched cluster by cluster; scores are exact.
 
     Items are clustered with k-means; per cluster the element-wise maximum and
     minimum give an upper bound ``sum_j max(u_j * hi_j, u_j * lo_j)`` on any of
-    its items' scores.  Round one scores each user against the ``probes``
-    clusters of highest bound; round two only against the remaining clusters
-    whose bound reaches the user's current n-th best score.
+    its items' scores.  Round one scores each user block against the ``probes``
+    clusters of highest bound of its users; round two only against the
+    remaining clusters whose bound reaches some user's current n-th best score.
+    Tiles are scored with the blocked NumPy kernel.
     """
+    spark = users.sparkSession
     n_items = items.count()
-    if n_items == 0:
-        return users.sparkSession.createDataFrame([], "user long, rank int, item long, score double")
+    n_users = users.count()
+    if n_items == 0 or n_users == 0:
+        return spark.createDataFrame([], "user long, rank int, item long, score double")
     n_clusters = max(1, min(n_items, int(math.ceil(math.sqrt(n_items)))))
     _, assigned = _cluster(items.select("id", F.col("features").cast("array<double>").alias("features")), "features", n_clusters)
     assigned = assigned.persist()
+    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
+    subs, first = _blocks_of_clusters(sizes, n_clusters, max_block)
+    n_sub = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
+    first_map = F.create_map(*[x for c, b in first.items() for x in (F.lit(c), F.lit(b))])
+    blocks_of = F.create_map(*[x for c in range(n_clusters) for x in
+                               (F.lit(c), F.array(*[F.lit(first[c] + i) for i in range(subs[c])]))])
     f = F.col("features")
     bounds = assigned.groupBy("cluster").agg(
         F.array(*[F.max(f[j]) for j in range(width)]).alias("hi"),
         F.array(*[F.min(f[j]) for j in range(width)]).alias("lo"),
     )
     cl = bounds.select(F.col("cluster").alias("id"), F.concat("hi", "lo").alias("features"))
-    u = users.select(F.col("id").cast("long").alias("uid"), F.col("features").cast("array<double>").alias("f"))
+    nub = max(1, math.ceil(n_users / user_block))
+    u = users.select(
+        F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("vec"),
+        F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(nub)).cast("int").alias("ub"),
+    )
     u_ext = u.select(
-        F.col("uid").alias("id"),
-        F.concat(F.transform("f", lambda x: F.greatest(x, F.lit(0.0))), F.transform("f", lambda x: F.least(x, F.lit(0.0)))).alias("features"),
+        "id",
+        F.concat(F.transform("vec", lambda x: F.greatest(x, F.lit(0.0))), F.transform("vec", lambda x: F.least(x, F.lit(0.0)))).alias("features"),
     )
-    ub = dot_topn(u_ext, cl, n_clusters, width=2 * width).select(
-        F.col("user").alias("uid"), F.col("item").cast("int").alias("cluster"), F.col("score").alias("bound"), "rank"
+    ub_all = dot_topn(u_ext, cl, n_clusters, width=2 * width).select(
+        F.col("user").alias("id"), F.col("item").cast("int").alias("cluster"), F.col("score").alias("bound"), "rank"
     ).persist()
-    members = assigned.select("cluster", F.col("id").cast("long").alias("iid"), F.col("features").alias("itf"))
+    items_b = assigned.select(
+        F.col("id").cast("long").alias("id"), F.col("features").alias("vec"),
+        (first_map[F.col("cluster")] + F.pmod(F.xxhash64(F.col("id").cast("long")), n_sub[F.col("cluster")])).cast("int").alias("ib"),
+    )
 
-    def score(pairs: DataFrame) -> DataFrame:
-        cand = pairs.join(members, "cluster").join(u, "uid")
-        return cand.select("uid", "iid", dot("f", "itf").alias("score"))
+    def tiles_for(need: DataFrame) -> DataFrame:
+        pairs = need.join(u.select("id", "ub"), "id").select("ub", F.explode(blocks_of[F.col("cluster")]).alias("ib")).distinct()
+        us = u.join(pairs, "ub").select("ub", "ib", F.lit(0).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
+        its = items_b.join(pairs, "ib").select("ub", "ib", F.lit(1).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
+        return score_tiles(us.unionByName(its), n, width)
 
-    r1 = score(ub.where(F.col("rank") <= probes).select("uid", "cluster")).persist()
-    r1_top = top_k_per_key(r1, ["uid"], [rank_score("score").desc(), F.col("iid").asc()], n)
-    kth = r1_top.groupBy("uid").agg(F.count(F.lit(1)).alias("c"), F.min("score").alias("s")).select(
-        "uid", F.when(F.col("c") >= n, F.col("s")).alias("kth")
+    r1 = tiles_for(ub_all.where(F.col("rank") <= probes).select("id", "cluster")).persist()
+    r1_top = top_k_per_key(r1, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
+    kth = r1_top.groupBy("user").agg(F.count(F.lit(1)).alias("c"), F.min("score").alias("s")).select(
+        F.col("user").alias("id"), F.when(F.col("c") >= n, F.col("s")).alias("kth")
     )
-    rest = ub.where(F.col("rank") > probes).join(kth, "uid", "left").where(
+    rest = ub_all.where(F.col("rank") > probes).join(kth, "id", "left").where(
         F.col("kth").isNull() | (F.col("bound") >= F.col("kth") - 1e-6)
     )
-    r2 = score(rest.select("uid", "cluster"))
-    ranked = top_k_per_key(r1.unionByName(r2), ["uid"], [rank_score("score").desc(), F.col("iid").asc()], n)
-    return ranked.select(F.col("uid").alias("user"), "rank", F.col("iid").alias("item"), "score")
+    r2 = tiles_for(rest.select("id", "cluster"))
+    ranked = top_k_per_key(r1.unionByName(r2), ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
+    return ranked.select("user", "rank", "item", "score")

@@ -313,6 +313,15 @@ def dot_topn(
             F.lit(None).cast("array<double>").alias("vec"),
         ).distinct()
         tiles = tiles.unionByName(s)
-    scored = tiles.groupBy("ub", "ib").applyInPandas(_dot_tile_fn(n, width, seen is not None), _TOPN_SCHEMA)
+    scored = score_tiles(tiles, n, width, with_seen=seen is not None)
     ranked = top_k_per_key(scored, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
     return ranked.select("user", "rank", "item", "score")
+
+
+def score_tiles(tiles: DataFrame, n: int, width: int, with_seen: bool = False) -> DataFrame:
+    """Run the dot-product kernel on prepared tiles ``(ub, ib, side, id, item, vec)``.
+
+    Side 0 rows are users, side 1 items, side 2 (user, item) pairs to leave out.
+    Returns each tile's best ``n`` items per user: ``(user, item, score)``.
+    """
+    return tiles.groupBy("ub", "ib").applyInPandas(_dot_tile_fn(n, width, with_seen), _TOPN_SCHEMA)
