@@ -174,7 +174,9 @@ def sparse_cosine_topk(
     """
     spark = entries.sparkSession
     all_rows = rows.select(F.col("row").cast("long").alias("row")).distinct()
-    query_rows = all_rows if queries is None else queries.select(F.col("row").cast("long").alias("row")).distinct()
+    query_rows = all_rows
+    if queries is not None:
+        query_rows = queries.select(F.col("row").cast("long").alias("row")).distinct().join(all_rows, "row", "left_semi")
     n_rows = all_rows.count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
