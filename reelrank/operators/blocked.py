@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from reelrank.functions import rank_score
 from reelrank.operators.topk import top_k_per_key
+from reelrank.session import ensure_checkpoint_dir
 
 # Upper bound on (query entry, candidate entry) products handled at once inside a tile.
 _PAIR_CHUNK = 4_000_000
@@ -173,7 +174,11 @@ def sparse_cosine_topk(
     decimals, ties to the smaller id, the query itself never included.
     """
     spark = entries.sparkSession
-    all_rows = rows.select(F.col("row").cast("long").alias("row")).distinct()
+    ensure_checkpoint_dir(spark)
+    # The inputs are read by several small planning actions and then by the
+    # search itself: materialise them once in the shared checkpoint folder,
+    # which also cuts the lineage the search would otherwise recompute.
+    all_rows = rows.select(F.col("row").cast("long").alias("row")).distinct().checkpoint()
     query_rows = all_rows
     if queries is not None:
         query_rows = queries.select(F.col("row").cast("long").alias("row")).distinct().join(all_rows, "row", "left_semi")
@@ -185,7 +190,7 @@ def sparse_cosine_topk(
         F.col("val") != 0
     )
     block = F.pmod(F.xxhash64("row"), F.lit(nb)).cast("int")
-    e = e.withColumn("blk", block)
+    e = e.withColumn("blk", block).checkpoint()
     # Column slices: only when some block would exceed the cell budget.
     biggest = e.groupBy("blk").count().agg(F.max("count")).collect()[0][0] or 0
     n_slices = max(1, math.ceil(biggest / cell_budget))

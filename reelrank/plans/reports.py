@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions import rating_year
 from reelrank.operators import analytics as A
 from reelrank.operators import clean as C
 from reelrank.plans.sql_common import CATALOGUE_CTE, CLEAN_RATINGS_CTE, LOADED_RATINGS_CTE
@@ -354,3 +355,19 @@ def movies_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_ratings_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean ratings used by the analytics reports."""
     return _clean(spark, base_dir).select(F.col("user_id"), "movie_id", "rating", "ts")
+
+
+def user_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and UTC calendar year of rating: clean rating count and mean, to see raters' drift over time."""
+    clean = _clean(spark, base_dir)
+    return clean.groupBy("user_id", rating_year("ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    )
+
+
+USER_RATING_DRIFT_SQL = f"""
+WITH {CLEAN_RATINGS_CTE}
+SELECT user_id, CAST(year(to_timestamp(ts) AT TIME ZONE 'UTC') AS INTEGER) AS year, count(*) AS n_ratings,
+       avg(rating) AS avg_rating
+FROM clean GROUP BY 1, 2
+"""

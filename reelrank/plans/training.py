@@ -373,3 +373,36 @@ def evaluate_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = spark.createDataFrame([row], EVAL_SCHEMA)
     write_json_record(out.withColumn("evaluated_at", F.current_timestamp()), f"{work_dir(spark)}/evaluations")
     return out
+
+
+def cold_start_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per held-out split, rows whose user or movie never occurs in the training split.
+
+    These are the rows a factor model trained on the split cannot score; the
+    report sizes the cold-start drop before any model is fitted.
+    """
+    labelled = SP.hash_split(_loaded(spark, base_dir), TRAIN_RATIO, VAL_RATIO, SEED)
+    train = labelled.where(F.col("split") == "train")
+    users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
+    movies = train.select("movie_id").distinct().withColumn("_m", F.lit(True))
+    held = labelled.where(F.col("split") != "train").join(users, "user_id", "left").join(movies, "movie_id", "left")
+    no_u, no_m = F.col("_u").isNull(), F.col("_m").isNull()
+    return held.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(no_u).alias("n_unseen_user"),
+        F.count_if(no_m).alias("n_unseen_movie"),
+        F.count_if(no_u | no_m).alias("n_cold"),
+    )
+
+
+COLD_START_REPORT_SQL = f"""
+WITH {LOADED_RATINGS_CTE},
+s AS (SELECT *, CASE WHEN {SPLIT_BUCKET_SQL} < 8000 THEN 'train' WHEN {SPLIT_BUCKET_SQL} < 9000 THEN 'val' ELSE 'test' END AS split FROM loaded),
+tu AS (SELECT DISTINCT user_id FROM s WHERE split = 'train'),
+tm AS (SELECT DISTINCT movie_id FROM s WHERE split = 'train')
+SELECT split, count(*) AS n_rows,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM tu)) AS n_unseen_user,
+       count(*) FILTER (WHERE movie_id NOT IN (SELECT movie_id FROM tm)) AS n_unseen_movie,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM tu) OR movie_id NOT IN (SELECT movie_id FROM tm)) AS n_cold
+FROM s WHERE split <> 'train' GROUP BY split
+"""

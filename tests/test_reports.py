@@ -28,6 +28,7 @@ CASES = [
     (R.catalogue_gaps, R.CATALOGUE_GAPS_SQL),
     (R.clean_ratings_strict, R.CLEAN_RATINGS_STRICT_SQL),
     (R.clean_movies_strict, R.CLEAN_MOVIES_STRICT_SQL),
+    (R.user_rating_drift, R.USER_RATING_DRIFT_SQL),
 ]
 
 
