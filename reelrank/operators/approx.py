@@ -176,8 +176,8 @@ def approx_cosine_topk(
 
 
 def approx_dot_topn(
-    users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 2, user_block: int = 4096,
-    max_block: int = 4096,
+    users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 1, user_block: int = 4096,
+    max_block: int = 4096, cluster_size: int = 512,
 ) -> DataFrame:
     """Top-``n`` items per user by dot product, searched cluster by cluster; scores are exact.
 
@@ -193,7 +193,9 @@ def approx_dot_topn(
     n_users = users.count()
     if n_items == 0 or n_users == 0:
         return spark.createDataFrame([], "user long, rank int, item long, score double")
-    n_clusters = max(1, min(n_items, int(math.ceil(math.sqrt(n_items)))))
+    # Clusters of about ``cluster_size`` items: big enough that a tile is a real
+    # matrix product, small enough that bounds can rule whole clusters out.
+    n_clusters = max(1, min(n_items, int(math.ceil(n_items / cluster_size))))
     _, assigned = _cluster(items.select("id", F.col("features").cast("array<double>").alias("features")), "features", n_clusters)
     assigned = assigned.persist()
     sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}

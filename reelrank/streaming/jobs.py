@@ -13,7 +13,9 @@ left off:
   silently discard normal rows;
 * sinks are ``foreachBatch`` writers that overwrite a folder named by the
   micro-batch id, so a batch replayed after a failure replaces its own earlier
-  output instead of adding to it.
+  output instead of adding to it;
+* keyed results are upsert logs: each batch appends only the keys it changed,
+  and a periodic compaction folds them into a new base version.
 
 The ``drain`` functions run with ``availableNow``: they process everything
 present, stop, and can be started again later to continue.
@@ -59,13 +61,6 @@ def _loaded_unique(stream: DataFrame) -> DataFrame:
     return C.loaded_ratings(stream).dropDuplicates(RATING_COLS)
 
 
-def _batch_writer(out: str, fmt: str = "parquet"):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(os.path.join(out, f"batch={batch_id:012d}"))
-
-    return write
-
-
 def _drain(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -81,18 +76,68 @@ def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def _read_latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The output of the most recent micro-batch (for jobs that rewrite a whole result per batch)."""
-    batches = _read_batches(spark, out, schema + ", batch string")
+    """The output of the most recent micro-batch (for jobs that rewrite a small result per batch)."""
     try:
-        df = spark.read.schema(schema + ", batch string").parquet(out)
+        df = spark.read.schema(schema + ", batch bigint").parquet(out)
     except Exception:
         return spark.createDataFrame([], schema)
     last = df.agg(F.max("batch")).collect()[0][0]
-    if last is None:
-        return batches.limit(0)
     return df.where(F.col("batch") == last).drop("batch")
 
 
+# --- upsert log -------------------------------------------------------------------
+#
+# Keyed results (per movie, per hour, per user and movie) are kept as an upsert
+# log: in ``update`` mode a micro-batch emits only the keys it changed, with
+# their new values, and appends them as a delta named by its batch id -- a cost
+# proportional to the batch, not to the table.  Every ``compact_every`` batches
+# the deltas are folded into a new base version.  Reading takes, per key, the
+# row of the latest batch.
+
+
+def _upsert_writer(spark: SparkSession, out: str, keys: list[str], schema: str, compact_every: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, "deltas", f"batch={batch_id:012d}"))
+        if batch_id % compact_every == compact_every - 1:
+            base = read_upserts(spark, out, keys, schema, upto=batch_id)
+            base.write.mode("overwrite").parquet(os.path.join(out, "base", f"v={batch_id:012d}"))
+
+    return write
+
+
+def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str, upto: int | None = None) -> DataFrame:
+    """Current table of an upsert log: per key, the row of the latest base or delta."""
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    values = [c for c in cols if c not in keys]
+    parts = []
+    base_v = None
+    try:
+        bases = spark.read.schema(schema + ", v bigint").parquet(os.path.join(out, "base"))
+        if upto is not None:
+            bases = bases.where(F.col("v") < upto)
+        base_v = bases.agg(F.max("v")).collect()[0][0]
+        if base_v is not None:
+            parts.append(bases.where(F.col("v") == base_v).withColumnRenamed("v", "batch"))
+    except Exception:
+        base_v = None
+    try:
+        deltas = spark.read.schema(schema + ", batch bigint").parquet(os.path.join(out, "deltas"))
+        if base_v is not None:
+            deltas = deltas.where(F.col("batch") > base_v)
+        if upto is not None:
+            deltas = deltas.where(F.col("batch") <= upto)
+        parts.append(deltas)
+    except Exception:
+        pass
+    if not parts:
+        return spark.createDataFrame([], schema)
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    latest = merged.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("b"))
+    return latest.select(*keys, *[F.col(f"b.{v}").alias(v) for v in values])
+
+
 # --- ingest -----------------------------------------------------------------
 
 def ingest_ratings(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
@@ -118,80 +163,63 @@ def ingested(spark: SparkSession, out: str) -> DataFrame:
 
 # --- running per-movie statistics -------------------------------------------
 
-def movie_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Keep per-movie count and mean of distinct loaded rows; each batch writes the full current table."""
+MOVIE_STATS_SCHEMA = "movie_id int, n_ratings bigint, avg_rating double"
+HOURLY_SCHEMA = "window_start timestamp, n_ratings bigint, avg_rating double"
+LATEST_SCHEMA = "user_id int, movie_id int, rating double, ts bigint"
+
+
+def movie_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str, compact_every: int = 20) -> None:
+    """Keep per-movie count and mean of distinct loaded rows as an upsert log of changed movies."""
     rows = _loaded_unique(ratings_stream(spark, source))
     stats = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s"))
     stats = stats.select("movie_id", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
-    _drain(stats.writeStream.outputMode("complete").foreachBatch(_batch_writer(out)), checkpoint)
+    writer = _upsert_writer(spark, out, ["movie_id"], MOVIE_STATS_SCHEMA, compact_every)
+    _drain(stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def current_movie_stats(spark: SparkSession, out: str) -> DataFrame:
-    return _read_latest_batch(spark, out, "movie_id int, n_ratings bigint, avg_rating double")
+    return read_upserts(spark, out, ["movie_id"], MOVIE_STATS_SCHEMA)
 
 
 # --- hourly counts --------------------------------------------------------------
 
-def hourly_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def hourly_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str, compact_every: int = 20) -> None:
     """Count distinct loaded rows per UTC hour of event time; late rows count in their own hour."""
     rows = _loaded_unique(ratings_stream(spark, source)).where(F.col("ts").isNotNull())
     hours = rows.groupBy(hour_start("ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("s")
     )
     hours = hours.select("window_start", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"))
-    _drain(hours.writeStream.outputMode("complete").foreachBatch(_batch_writer(out)), checkpoint)
+    writer = _upsert_writer(spark, out, ["window_start"], HOURLY_SCHEMA, compact_every)
+    _drain(hours.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def current_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_latest_batch(spark, out, "window_start timestamp, n_ratings bigint, avg_rating double")
+    return read_upserts(spark, out, ["window_start"], HOURLY_SCHEMA)
 
 
 # --- current rating per pair ---------------------------------------------------
 
-def latest_ratings_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def latest_ratings_stream(
+    spark: SparkSession, source: str, out: str, checkpoint: str, compact_every: int = 20
+) -> None:
     """Upsert each (user, movie)'s current rating: the latest time, then the highest rating.
 
-    The streaming aggregate keeps the current row per pair in its state and
-    emits only the pairs a batch changed (``update`` mode); each batch then
-    merges those rows into a new version of the table by key.
+    The streaming aggregate keeps the current row per pair in its state
+    (``max`` of the struct (time, rating)), so a late row with an older time
+    never replaces a newer one; changed pairs are merged into the table by key
+    through the upsert log.
     """
     rows = C.loaded_ratings(ratings_stream(spark, source)).where(F.col("ts").isNotNull())
-    cur = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("b")).select(
-        "user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts")
-    )
-    versions = os.path.join(out, "versions")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(versions, f"v={batch_id:012d}")
-        prev = _previous_version(spark, versions, batch_id)
-        if prev is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(prev)
-            merged = old.join(batch.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(target)
-
-    _drain(cur.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-
-
-def _previous_version(spark: SparkSession, versions: str, batch_id: int) -> str | None:
-    try:
-        found = spark.read.parquet(versions).select("v").distinct().where(F.col("v") < batch_id).agg(F.max("v")).collect()
-    except Exception:
-        return None
-    v = found[0][0] if found else None
-    return None if v is None else os.path.join(versions, f"v={int(v):012d}")
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("b"))
+    cur = best.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+    writer = _upsert_writer(spark, out, ["user_id", "movie_id"], LATEST_SCHEMA, compact_every)
+    _drain(cur.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def current_latest_ratings(spark: SparkSession, out: str) -> DataFrame:
-    versions = os.path.join(out, "versions")
-    schema = "user_id int, movie_id int, rating double, ts bigint"
-    try:
-        df = spark.read.schema(schema + ", v bigint").parquet(versions)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    last = df.agg(F.max("v")).collect()[0][0]
-    return df.where(F.col("v") == last).drop("v")
+    """The current-ratings table, one row per (user, movie)."""
+    return read_upserts(spark, out, ["user_id", "movie_id"], LATEST_SCHEMA)
 
 
 # --- live leaderboard ------------------------------------------------------------

@@ -63,3 +63,28 @@ def test_ingest_resumes_exactly_once(spark, tiny_dir):
     expected = duck(tiny_dir, ST.STREAM_INGEST_RATINGS_SQL)
     assert first < final.count()
     assert_same_rows(final, expected)
+
+
+def _feed(parts, stream_dir, tag):
+    import shutil
+
+    for f in os.listdir(parts):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(parts, f), os.path.join(stream_dir, f"{tag}-{f}"))
+
+
+@pytest.mark.parametrize("job,reader,sql", [
+    (S.latest_ratings_stream, S.current_latest_ratings, ST.STREAM_LATEST_RATINGS_SQL),
+    (S.movie_stats_stream, S.current_movie_stats, ST.STREAM_MOVIE_STATS_SQL),
+    (S.hourly_counts_stream, S.current_hourly_counts, ST.STREAM_HOURLY_RATING_COUNTS_SQL),
+])
+def test_upsert_logs_survive_restarts_and_compaction(spark, tiny_dir, job, reader, sql):
+    parts = _split_source(spark, tiny_dir, 3)
+    stream_dir = tempfile.mkdtemp(prefix="stream-in-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ck = os.path.join(out, "_ck")
+    for i, p in enumerate(parts):
+        _feed(p, stream_dir, f"p{i}")
+        job(spark, stream_dir, out, ck, compact_every=2)
+    assert os.path.isdir(os.path.join(out, "base"))
+    assert_same_rows(reader(spark, out), duck(tiny_dir, sql))
