@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions import rank_score
-from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn, score_tiles
+from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn, score_tiles, spread_tiles
 from reelrank.operators.topk import top_k, top_k_per_key
 
 # --- frequent items -----------------------------------------------------------------
@@ -85,8 +85,9 @@ def _signed_projection(entries: DataFrame, dims: int) -> DataFrame:
 
 
 def _cluster(df: DataFrame, vec_col: str, k: int, seed: int = 42):
+    """MLlib k-means (``k`` at least 2; it may return fewer clusters on tiny inputs)."""
     data = df.select("*", array_to_vector(F.col(vec_col)).alias("_v"))
-    model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=20).fit(data)
+    model = KMeans(k=max(2, k), seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=10).fit(data)
     return model, model.transform(data).drop("_v")
 
 
@@ -100,7 +101,7 @@ def _blocks_of_clusters(sizes: dict, n_clusters: int, max_block: int):
     return subs, first
 
 
-def _scored_tiles(e_blk: DataFrame, rowblk: DataFrame, need: DataFrame, k: int) -> DataFrame:
+def _scored_tiles(e_blk: DataFrame, rowblk: DataFrame, need: DataFrame, k: int, n_tiles: int) -> DataFrame:
     """Exact top-``k`` per query row over the candidate blocks listed for it in ``need`` (row, cb)."""
     q_side = e_blk.join(need, "row").select(
         F.col("blk").alias("qb"), "cb", F.lit(0).alias("slc"), F.lit(0).alias("side"), "row", "col", "val"
@@ -109,7 +110,8 @@ def _scored_tiles(e_blk: DataFrame, rowblk: DataFrame, need: DataFrame, k: int)
     c_side = e_blk.withColumnRenamed("blk", "cb").join(pairs, "cb").select(
         "qb", "cb", F.lit(0).alias("slc"), F.lit(1).alias("side"), "row", "col", "val"
     )
-    return q_side.unionByName(c_side).groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, False), _PAIR_SCHEMA)
+    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb", "slc"], n_tiles)
+    return tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, False), _PAIR_SCHEMA)
 
 
 def approx_cosine_topk(
@@ -135,7 +137,7 @@ def approx_cosine_topk(
     n_rows = proj.count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
-    n_clusters = max(1, min(n_rows, int(math.ceil(math.sqrt(n_rows)))))
+    n_clusters = max(2, int(math.ceil(math.sqrt(n_rows))))
     _, assigned = _cluster(proj, "vec", n_clusters)
     assigned = assigned.select("row", "cluster").persist()
     sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
@@ -159,7 +161,8 @@ def approx_cosine_topk(
     best = top_k_per_key(bounds, ["row"], [F.col("bound").desc(), F.col("cluster").asc()], probes).select("row", "cluster")
     first_round = own.unionByName(best).distinct()
     need1 = first_round.select("row", F.explode(blocks_of[F.col("cluster")]).alias("cb"))
-    r1 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need1, k).persist()
+    n_blocks = sum(subs.values())
+    r1 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need1, k, n_blocks * (probes + 1)).persist()
     r1_top = top_k_per_key(r1, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
     kth = r1_top.groupBy("q").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("s"))
     kth = kth.select(F.col("q").alias("row"), F.when(F.col("n") >= k, F.col("s")).otherwise(F.lit(0.0)).alias("kth"))
@@ -167,7 +170,7 @@ def approx_cosine_topk(
     # Slack covers summation-order noise and scores that tie after rounding to 6 decimals.
     rest = rest.where((F.col("bound") > 0) & (F.col("bound") >= F.coalesce(F.col("kth"), F.lit(0.0)) - 1e-6))
     need2 = rest.select("row", F.explode(blocks_of[F.col("cluster")]).alias("cb"))
-    r2 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need2, k)
+    r2 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need2, k, n_blocks * n_blocks)
     ranked = top_k_per_key(r1.unionByName(r2), ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
     return ranked.select(F.col("q").alias("row"), "rank", F.col("c").alias("neighbor"), "score")
 
@@ -195,7 +198,7 @@ def approx_dot_topn(
         return spark.createDataFrame([], "user long, rank int, item long, score double")
     # Clusters of about ``cluster_size`` items: big enough that a tile is a real
     # matrix product, small enough that bounds can rule whole clusters out.
-    n_clusters = max(1, min(n_items, int(math.ceil(n_items / cluster_size))))
+    n_clusters = max(2, int(math.ceil(n_items / cluster_size)))
     _, assigned = _cluster(items.select("id", F.col("features").cast("array<double>").alias("features")), "features", n_clusters)
     assigned = assigned.persist()
     sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
@@ -231,7 +234,7 @@ def approx_dot_topn(
         pairs = need.join(u.select("id", "ub"), "id").select("ub", F.explode(blocks_of[F.col("cluster")]).alias("ib")).distinct()
         us = u.join(pairs, "ub").select("ub", "ib", F.lit(0).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
         its = items_b.join(pairs, "ib").select("ub", "ib", F.lit(1).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
-        return score_tiles(us.unionByName(its), n, width)
+        return score_tiles(spread_tiles(us.unionByName(its), ["ub", "ib"], nub * sum(subs.values())), n, width)
 
     r1 = tiles_for(ub_all.where(F.col("rank") <= probes).select("id", "cluster")).persist()
     r1_top = top_k_per_key(r1, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)

@@ -146,6 +146,22 @@ def _cosine_tile_fn(k: int, partial: bool):
     return fn
 
 
+def spread_tiles(tiles: DataFrame, keys: list[str], n_tiles: int) -> DataFrame:
+    """Hash-partition tiles by their key into a fixed number of partitions.
+
+    A tile is one pandas call of real work however few bytes it holds, so
+    adaptive execution must not coalesce many tiles into one task; a
+    repartition with an explicit count is kept as is, and the grouped kernel
+    reuses its partitioning (no second shuffle).  The count is capped by the
+    session's shuffle width so a huge tile grid does not become a huge
+    number of tasks.
+    """
+    spark = tiles.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    cap = max(width, 2 * spark.sparkContext.defaultParallelism)
+    return tiles.repartition(max(1, min(n_tiles, cap)), *keys)
+
+
 def _n_blocks(n_rows: int, parallelism: int, max_block: int) -> int:
     """Enough row blocks for the cluster to work in parallel, with blocks of at most ``max_block`` rows."""
     by_size = math.ceil(n_rows / max_block) if n_rows else 1
@@ -207,6 +223,7 @@ def sparse_cosine_topk(
         F.explode(others).alias("qb"), F.col("blk").alias("cb"), "slc", F.lit(1).alias("side"), "row", "col", "val"
     )
     tiles = q_side.unionByName(c_side)
+    tiles = spread_tiles(tiles, ["qb", "cb", "slc"], nb * nb * n_slices)
     scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, partial), _PAIR_SCHEMA)
     if partial:
         sq = e.groupBy("row").agg(F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
@@ -320,7 +337,7 @@ def dot_topn(
             F.lit(None).cast("array<double>").alias("vec"),
         ).distinct()
         tiles = tiles.unionByName(s)
-    scored = score_tiles(tiles, n, width, with_seen=seen is not None)
+    scored = score_tiles(spread_tiles(tiles, ["ub", "ib"], nub * nib), n, width, with_seen=seen is not None)
     ranked = top_k_per_key(scored, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
     return ranked.select("user", "rank", "item", "score")
 
