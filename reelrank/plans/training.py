@@ -285,7 +285,7 @@ def _finish_training(spark, base_dir, run_id, started, results, train, val, test
     fit_rows = SP.combine(train, val) if refit else train
     model = M.fit_als(fit_rows, best["rank"], best["reg_param"], best["max_iter"])
     test_s = M.score_values(model, test)
-    root = f"{work_dir(spark)}/training/{run_id}"
+    root = run_path(spark, f"training/{run_id}")
     factors = M.factor_tables(model)
     write_table(factors.where(F.col("kind") == "user").drop("kind"), f"{root}/user_factors")
     write_table(factors.where(F.col("kind") == "item").drop("kind"), f"{root}/item_factors")
