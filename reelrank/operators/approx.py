@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from reelrank.functions import rank_score
 from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn, score_tiles, spread_tiles
 from reelrank.operators.topk import top_k, top_k_per_key
+from reelrank.session import ensure_checkpoint_dir
 
 # --- frequent items -----------------------------------------------------------------
 
@@ -60,8 +61,9 @@ def heavy_hitters(df: DataFrame, key: str, n: int, capacity: int = 2000) -> Data
                             "dec": np.zeros(len(counts), dtype="int64")})
         yield pd.DataFrame({"k": [None], "c": [0], "dec": [dec]}).astype({"c": "int64", "dec": "int64"})
 
+    ensure_checkpoint_dir(df.sparkSession)
     summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(summarise, schema)
-    summaries = summaries.persist()
+    summaries = summaries.checkpoint()
     total_dec = summaries.agg(F.sum("dec")).collect()[0][0] or 0
     est = summaries.where(F.col("k").isNotNull()).groupBy("k").agg((F.sum("c") + F.lit(total_dec)).alias("est"))
     out = top_k(est, [F.col("est").desc(), F.col("k").asc()], n)
@@ -130,16 +132,20 @@ def approx_cosine_topk(
     positive-score neighbours per row, never the row itself.
     """
     spark = entries.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Several planning actions read the entries: materialise them once (this
+    # also cuts the lineage of the feature pipeline that produced them).
     e = entries.select(F.col("row").cast("long").alias("row"), "col", F.col("val").cast("double").alias("val")).where(
         F.col("val") != 0
-    )
+    ).checkpoint()
     proj = _signed_projection(e, dims).persist()
     n_rows = proj.count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
     n_clusters = max(2, int(math.ceil(math.sqrt(n_rows))))
     _, assigned = _cluster(proj, "vec", n_clusters)
-    assigned = assigned.select("row", "cluster").persist()
+    assigned = assigned.select("row", "cluster").checkpoint()
+    proj.unpersist()
     sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
     subs, first = _blocks_of_clusters(sizes, n_clusters, max_block)
     n_sub = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
@@ -154,7 +160,7 @@ def approx_cosine_topk(
     unit = e.join(norms, "row").select("row", "col", (F.col("val") / F.col("norm")).alias("u"))
     cmax = unit.join(assigned, "row").groupBy("cluster", "col").agg(F.max("u").alias("m"))
     bounds = unit.join(cmax, "col").groupBy("row", "cluster").agg(F.sum(F.col("u") * F.col("m")).alias("bound"))
-    bounds = bounds.persist()
+    bounds = bounds.checkpoint()
     blocks_of = F.create_map(*[x for c in range(n_clusters) for x in
                                (F.lit(c), F.array(*[F.lit(first[c] + i) for i in range(subs[c])]))])
     own = assigned.select("row", "cluster")
@@ -162,7 +168,7 @@ def approx_cosine_topk(
     first_round = own.unionByName(best).distinct()
     need1 = first_round.select("row", F.explode(blocks_of[F.col("cluster")]).alias("cb"))
     n_blocks = sum(subs.values())
-    r1 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need1, k, n_blocks * (probes + 1)).persist()
+    r1 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need1, k, n_blocks * (probes + 1)).checkpoint()
     r1_top = top_k_per_key(r1, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
     kth = r1_top.groupBy("q").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("s"))
     kth = kth.select(F.col("q").alias("row"), F.when(F.col("n") >= k, F.col("s")).otherwise(F.lit(0.0)).alias("kth"))
@@ -192,6 +198,7 @@ def approx_dot_topn(
     Tiles are scored with the blocked NumPy kernel.
     """
     spark = users.sparkSession
+    ensure_checkpoint_dir(spark)
     n_items = items.count()
     n_users = users.count()
     if n_items == 0 or n_users == 0:
@@ -200,7 +207,7 @@ def approx_dot_topn(
     # matrix product, small enough that bounds can rule whole clusters out.
     n_clusters = max(2, int(math.ceil(n_items / cluster_size)))
     _, assigned = _cluster(items.select("id", F.col("features").cast("array<double>").alias("features")), "features", n_clusters)
-    assigned = assigned.persist()
+    assigned = assigned.checkpoint()
     sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
     subs, first = _blocks_of_clusters(sizes, n_clusters, max_block)
     n_sub = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
@@ -224,7 +231,7 @@ def approx_dot_topn(
     )
     ub_all = dot_topn(u_ext, cl, n_clusters, width=2 * width).select(
         F.col("user").alias("id"), F.col("item").cast("int").alias("cluster"), F.col("score").alias("bound"), "rank"
-    ).persist()
+    ).checkpoint()
     items_b = assigned.select(
         F.col("id").cast("long").alias("id"), F.col("features").alias("vec"),
         (first_map[F.col("cluster")] + F.pmod(F.xxhash64(F.col("id").cast("long")), n_sub[F.col("cluster")])).cast("int").alias("ib"),
@@ -236,7 +243,7 @@ def approx_dot_topn(
         its = items_b.join(pairs, "ib").select("ub", "ib", F.lit(1).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
         return score_tiles(spread_tiles(us.unionByName(its), ["ub", "ib"], nub * sum(subs.values())), n, width)
 
-    r1 = tiles_for(ub_all.where(F.col("rank") <= probes).select("id", "cluster")).persist()
+    r1 = tiles_for(ub_all.where(F.col("rank") <= probes).select("id", "cluster")).checkpoint()
     r1_top = top_k_per_key(r1, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
     kth = r1_top.groupBy("user").agg(F.count(F.lit(1)).alias("c"), F.min("score").alias("s")).select(
         F.col("user").alias("id"), F.when(F.col("c") >= n, F.col("s")).alias("kth")
