@@ -279,13 +279,35 @@ def _now():
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _finish_training(spark, base_dir, run_id, started, results, train, val, test, refit=True):
+CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("grid_index", T.IntegerType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("reg_param", T.DoubleType()),
+    T.StructField("max_iter", T.IntegerType()),
+    T.StructField("rmse_val", T.DoubleType()),
+    T.StructField("mae_val", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def _candidate_recorder(spark: SparkSession, root: str):
+    """Write each finished grid candidate as its own small JSON record under the run's folder."""
+
+    def record(result: dict) -> None:
+        row = tuple(result.get(f.name) for f in CANDIDATE_SCHEMA.fields)
+        spark.createDataFrame([row], CANDIDATE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            f"{root}/grid/candidate={result['grid_index']:02d}"
+        )
+
+    return record
+
+
+def _finish_training(spark, base_dir, run_id, started, results, train, val, test, root, refit=True):
     """Refit the winner, score test, build item features and persist everything of one run."""
     best = M.select_best(results)
     fit_rows = SP.combine(train, val) if refit else train
     model = M.fit_als(fit_rows, best["rank"], best["reg_param"], best["max_iter"])
     test_s = M.score_values(model, test)
-    root = run_path(spark, f"training/{run_id}")
     factors = M.factor_tables(model)
     write_table(factors.where(F.col("kind") == "user").drop("kind"), f"{root}/user_factors")
     write_table(factors.where(F.col("kind") == "item").drop("kind"), f"{root}/item_factors")
@@ -314,8 +336,9 @@ def train_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     started = _now()
     run_id = "run-" + started.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     train, val, test = _split_parts(spark, base_dir)
-    results = M.tune(train, val)
-    return _finish_training(spark, base_dir, run_id, started, results, train, val, test)
+    root = run_path(spark, f"training/{run_id}")
+    results = M.tune(train, val, on_result=_candidate_recorder(spark, root))
+    return _finish_training(spark, base_dir, run_id, started, results, train, val, test, root)
 
 
 def resume_train_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,8 +363,9 @@ def resume_train_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
                 }
     started = _now()
     train, val, test = _split_parts(spark, base_dir)
-    results = M.tune(train, val, done=done)
-    summary = _finish_training(spark, base_dir, run_id, started, results, train, val, test)
+    root = run_path(spark, f"training/{run_id}")
+    results = M.tune(train, val, done=done, on_result=_candidate_recorder(spark, root))
+    summary = _finish_training(spark, base_dir, run_id, started, results, train, val, test, root)
     n_reused = sum(1 for r in results if r.get("reused"))
     return summary.select(
         F.lit(run_id).alias("run_id"), "*", F.lit(n_reused).cast("int").alias("n_reused"),

@@ -116,3 +116,11 @@ def test_because_you_liked_uses_the_neighbour_lists(spark, sf_dir):
     r5 = ratings[ratings["rank"] <= 5]
     rr = byl[byl.method == "ratings"].merge(r5, left_on=["favorite_id", "rank"], right_on=["movie_id", "rank"])
     assert len(rr) == (byl.method == "ratings").sum() and (rr["neighbor_id_x"] == rr["neighbor_id_y"]).all()
+
+
+@pytest.mark.parametrize("name", ["split_ratings_hash", "split_counts", "mean_baseline_errors", "cold_start_report",
+                                  "latest_best_params", "run_grid_results"])
+def test_training_reports_on_odd_rows(spark, odd_dir, name):
+    fn = getattr(TR, name)
+    sql = getattr(TR, name.upper() + "_SQL")
+    assert_same_rows(fn(spark, odd_dir), duck(odd_dir, sql))
