@@ -5,6 +5,8 @@ from reelrank.functions.columns import (
     all_finite,
     cosine,
     dot,
+    explode_genres,
+    flatten_recommendations,
     hour_start,
     item_document,
     l2_norm,
@@ -16,6 +18,6 @@ from reelrank.functions.columns import (
 )
 
 __all__ = [
-    "PIPE", "all_finite", "cosine", "dot", "hour_start", "item_document", "l2_norm",
+    "PIPE", "all_finite", "cosine", "dot", "explode_genres", "flatten_recommendations", "hour_start", "item_document", "l2_norm",
     "placeholder_title", "rank_score", "rating_year", "release_year", "split_genres",
 ]

@@ -82,3 +82,19 @@ def rank_score(score: str | Column, digits: int = 6) -> Column:
 def placeholder_title(movie_id: str | Column) -> Column:
     """Label used for a movie id the catalogue does not know, e.g. ``movieId=7``."""
     return F.concat(F.lit("movieId="), _col(movie_id).cast("string"))
+
+
+def explode_genres(items):
+    """One row per (movie, genre) of a catalogue DataFrame; ``(no genres listed)`` is an ordinary value."""
+    return items.where(F.col("genres").isNotNull()).select(
+        "movie_id", F.explode(split_genres("genres")).alias("genre")
+    )
+
+
+def flatten_recommendations(nested, id_col: str = "user_id", item_col: str = "movie_id"):
+    """Array-of-struct recommendations (as MLlib returns them) to rows ``(id, rank, item, score)``."""
+    flat = nested.select(id_col, F.posexplode("recommendations").alias("pos", "rec"))
+    return flat.select(
+        id_col, (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col(f"rec.{item_col}").cast("int").alias(item_col), F.col("rec.rating").alias("score"),
+    )

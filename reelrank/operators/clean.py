@@ -128,3 +128,42 @@ def select_keys(df: DataFrame, column: str, keys) -> DataFrame:
         k = keys.select(F.col(keys.columns[0]).alias(column)).distinct()
         return df.join(k, column, "left_semi")
     return df.where(F.col(column).isin(list(keys)))
+
+
+def drop_incomplete(df: DataFrame, required: list[str] | None = None) -> DataFrame:
+    """Drop rows with a null in the required columns (all columns when none are given) or a NaN there."""
+    cols = required or df.columns
+    kept = df.dropna(subset=cols)
+    for c, t in df.dtypes:
+        if c in cols and t in ("double", "float"):
+            kept = kept.where(~F.isnan(c))
+    return kept
+
+
+def filter_rating_range(df: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
+    """Keep ratings that are numbers in the closed range [lo, hi]."""
+    return df.where(valid_rating("rating", lo, hi))
+
+
+def dedupe_items(df: DataFrame) -> DataFrame:
+    """One catalogue row per movie id: the smallest title, then the smallest genres (nulls last)."""
+    return _one_per_movie(df)
+
+
+def join_items(df: DataFrame, items: DataFrame) -> DataFrame:
+    """Add title and genres; ids missing from the catalogue drop out."""
+    return df.join(items.select("movie_id", "title", "genres"), "movie_id", "inner")
+
+
+def label_items(df: DataFrame, items: DataFrame, fallback: bool = False) -> DataFrame:
+    """Add title and genres and keep unknown ids: a null title, or ``movieId=<id>`` with ``fallback``."""
+    out = df.join(items.select("movie_id", "title", "genres"), "movie_id", "left")
+    if fallback:
+        out = out.withColumn("title", F.coalesce("title", F.concat(F.lit("movieId="), F.col("movie_id").cast("string"))))
+    return out
+
+
+def restrict_to_popular(ratings: DataFrame, min_ratings: int = 50) -> DataFrame:
+    """Ratings of movies with at least ``min_ratings`` rating rows (a semi join on the popular ids)."""
+    popular = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_ratings)
+    return ratings.join(popular.select("movie_id"), "movie_id", "left_semi")

@@ -8,8 +8,11 @@ collapses copies before the shuffle), never with a window over the id.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.functions import all_finite, dot
 
@@ -130,3 +133,56 @@ def serving_tables(users: DataFrame, items: DataFrame, width: int) -> tuple[Data
     )
     bad = tagged.where(F.col("reason").isNotNull()).select("kind", "id", "features", "reason")
     return good, bad
+
+
+# Column names tried, in order, when a factor table's id or vector column is not given.
+ID_COLUMN_NAMES = ("userId", "movieId", "id", "userid", "movieid", "uid", "mid")
+VECTOR_COLUMN_NAMES = ("features", "factors", "vectors", "vector", "embedding", "embeddings")
+
+
+def normalize_factors(df: DataFrame, id_col: str | None = None, vector_col: str | None = None) -> DataFrame:
+    """Any factor-like table to ``(id int, features array<float>)``.
+
+    The id column is the one named, else the first of ``ID_COLUMN_NAMES``
+    present, else the first numeric column; the vector column likewise from
+    ``VECTOR_COLUMN_NAMES``, else the first array or MLlib vector column.
+    A table with neither is an error.  Vectors become 32-bit float arrays.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    numeric = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
+
+    def is_vector(t) -> bool:
+        return isinstance(t, (T.ArrayType, VectorUDT))
+
+    ic = id_col or next((c for c in ID_COLUMN_NAMES if c in fields), None)
+    ic = ic or next((c for c, t in fields.items() if isinstance(t, numeric)), None)
+    vc = vector_col or next((c for c in VECTOR_COLUMN_NAMES if c in fields), None)
+    vc = vc or next((c for c, t in fields.items() if is_vector(t)), None)
+    if ic is None or vc is None or ic not in fields or vc not in fields:
+        raise ValueError(f"cannot find an id and a vector column among {list(fields)}")
+    vec = F.col(vc)
+    if isinstance(fields[vc], VectorUDT):
+        vec = vector_to_array(vec, "float32")
+    return df.select(F.col(ic).try_cast("int").alias("id"), vec.cast("array<float>").alias("features"))
+
+
+def check_factors(users: DataFrame, items: DataFrame, catalogue_rows: DataFrame) -> dict:
+    """Serving checks: one vector per id, one width throughout, equal rank on both sides, a catalogue.
+
+    Returns the problems found (an empty dict when the tables can be served)
+    together with both tables' shapes.
+    """
+    u = health_report(users, "user").collect()[0]
+    i = health_report(items, "item").collect()[0]
+    problems = {}
+    for r in (u, i):
+        if r["n_repeated_ids"]:
+            problems[f"{r['kind']}_repeated_ids"] = r["n_repeated_ids"]
+        if r["min_width"] != r["max_width"]:
+            problems[f"{r['kind']}_ragged"] = (r["min_width"], r["max_width"])
+    if u["max_width"] != i["max_width"] or u["min_width"] != i["min_width"]:
+        problems["rank_mismatch"] = (u["max_width"], i["max_width"])
+    if catalogue_rows.limit(1).count() == 0:
+        problems["empty_catalogue"] = True
+    shapes = {"user": (u["n_rows"], u["max_width"]), "item": (i["n_rows"], i["max_width"])}
+    return {"problems": problems, "shapes": shapes}

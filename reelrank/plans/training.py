@@ -23,6 +23,8 @@ from reelrank.operators import text as X
 from reelrank.plans.sql_common import LOADED_RATINGS_CTE, SPLIT_BUCKET_SQL
 from reelrank.session import run_path, work_dir
 from reelrank.sources import read_movies, read_ratings, read_runs, write_json_record, write_table
+from reelrank.sources.artifacts import read_best_params, write_factors, write_item_features, write_run
+from reelrank.sources.tables import RUNS_SCHEMA
 
 log = logging.getLogger("reelrank")
 
@@ -146,13 +148,8 @@ def recommend_for_users_als(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit ALS on the train split and list every trained user's 10 best movies with titles and genres."""
     train, _, _ = _split_parts(spark, base_dir)
     model = M.fit_als(train, 10, 0.1, 10)
-    recs = model.recommendForAllUsers(10)
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.movie_id").cast("int").alias("movie_id"), F.col("rec.rating").cast("float").alias("score"),
-    )
     items = C.catalogue(read_movies(spark, base_dir))
-    return flat.join(items, "movie_id", "left").select("user_id", "rank", "movie_id", "score", "title", "genres")
+    return M.recommend_for_users(model, items, n=10)
 
 
 # --- grid search --------------------------------------------------------------
@@ -190,11 +187,7 @@ def _unique_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_best(runs: DataFrame) -> Row:
     """The most recent successful run with parameters; an error when there is none."""
-    ok = runs.where((F.col("status") == "ok") & F.col("best_params").isNotNull())
-    row = ok.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).collect()
-    if not row:
-        raise RuntimeError("no successful training run with best parameters is recorded")
-    return row[0]
+    return read_best_params(runs)
 
 
 def latest_best_params(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,11 +301,9 @@ def _finish_training(spark, base_dir, run_id, started, results, train, val, test
     fit_rows = SP.combine(train, val) if refit else train
     model = M.fit_als(fit_rows, best["rank"], best["reg_param"], best["max_iter"])
     test_s = M.score_values(model, test)
-    factors = M.factor_tables(model)
-    write_table(factors.where(F.col("kind") == "user").drop("kind"), f"{root}/user_factors")
-    write_table(factors.where(F.col("kind") == "item").drop("kind"), f"{root}/item_factors")
+    write_factors(model.userFactors, model.itemFactors, root)
     toks = X.tokens(C.catalogue(read_movies(spark, base_dir)))
-    write_table(X.hashed_tfidf(toks, X.DEFAULT_NUM_FEATURES), f"{root}/tfidf_features")
+    write_item_features(X.hashed_tfidf(toks, X.DEFAULT_NUM_FEATURES), f"{root}/tfidf_features")
     n_train, n_val, n_test = train.count(), val.count(), test.count()
     record = {
         "run_id": run_id, "started_at": started, "ended_at": _now(), "status": "ok", "seed": SEED,
@@ -322,10 +313,8 @@ def _finish_training(spark, base_dir, run_id, started, results, train, val, test
         "grid_results": [(r["rank"], r["reg_param"], r["max_iter"], r["rmse_val"], r["mae_val"]) for r in results],
         "saved_paths": (f"{root}/user_factors", f"{root}/item_factors", f"{root}/tfidf_features"),
     }
-    from reelrank.sources.tables import RUNS_SCHEMA
-
     rec = spark.createDataFrame([tuple(record[f.name] for f in RUNS_SCHEMA.fields)], RUNS_SCHEMA)
-    write_json_record(rec, f"{work_dir(spark)}/runs")
+    write_run(rec, f"{work_dir(spark)}/runs")
     row = (best["rank"], best["reg_param"], best["max_iter"], best["rmse_val"], test_s["rmse"], test_s["mae"],
            n_train, n_val, n_test)
     return spark.createDataFrame([row], SUMMARY_SCHEMA)

@@ -124,3 +124,13 @@ def test_training_reports_on_odd_rows(spark, odd_dir, name):
     fn = getattr(TR, name)
     sql = getattr(TR, name.upper() + "_SQL")
     assert_same_rows(fn(spark, odd_dir), duck(odd_dir, sql))
+
+
+def test_train_job_end_to_end(spark, tiny_dir):
+    out = TR.train_als_job(spark, tiny_dir).collect()[0]
+    counts = {r["split"]: r["n_rows"] for r in TR.split_counts(spark, tiny_dir).collect()}
+    assert out["n_train"] + out["n_val"] + out["n_test"] == counts["total"]
+    assert (out["n_train"], out["n_val"], out["n_test"]) == (counts["train"], counts["val"], counts["test"])
+    grid = [(r, g, i) for r in (10, 20, 50) for g in (0.01, 0.05, 0.1) for i in (10, 15)]
+    assert (out["best_rank"], out["best_reg_param"], out["best_max_iter"]) in grid
+    assert np.isfinite(out["rmse_val_best"]) and np.isfinite(out["rmse_test"])
