@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import analytics as A
 from reelrank.operators import clean as C
@@ -155,3 +157,19 @@ def test_split_is_independent_of_partitioning(spark, sf_dir):
     assert sorted(a.collect()) == sorted(b.collect())
     with pytest.raises(ValueError):
         hash_split(df, 0.9, 0.1)
+
+
+def test_column_slices_give_the_same_neighbours(spark, tiny_dir):
+    """A hot row forces column slicing (partial dot products); the result must not change."""
+    from reelrank.operators.analytics import popular_items
+    from reelrank.sources import read_ratings
+
+    clean = C.clean_ratings(read_ratings(spark, tiny_dir))
+    m = interaction_matrix(clean, 20)
+    entries = m.select(F.col("movie_id").alias("row"), F.col("user_id").alias("col"), F.col("rating").alias("val"))
+    rows = popular_items(clean, 20).select(F.col("movie_id").alias("row"))
+    whole = sparse_cosine_topk(entries, rows, 10).toPandas().sort_values(["row", "rank"]).reset_index(drop=True)
+    sliced = sparse_cosine_topk(entries, rows, 10, cell_budget=50).toPandas().sort_values(["row", "rank"]).reset_index(drop=True)
+    assert len(whole) == len(sliced) > 0
+    assert (whole["neighbor"] == sliced["neighbor"]).all()
+    assert np.allclose(whole["score"], sliced["score"], atol=1e-9)
