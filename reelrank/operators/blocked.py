@@ -109,39 +109,59 @@ def _sparse_products(q_row, q_col, q_val, c_row, c_col, c_val, nq, nc):
     return out.reshape(nq, nc)
 
 
-def _cosine_tile_fn(k: int, partial: bool):
-    """pandas kernel for one tile of the sparse cosine search."""
+def _empty_pairs() -> pd.DataFrame:
+    return pd.DataFrame({"q": [], "c": [], "score": []}).astype({"q": "int64", "c": "int64", "score": "float64"})
+
+
+def _cosine_tile_fn(k: int, partial: bool, symmetric: bool = False):
+    """pandas kernel for one tile of the sparse cosine search.
+
+    Side 0 rows are the tile's query block, side 1 rows its candidate block.
+    In a ``symmetric`` search a tile ``(I, J)`` with ``I < J`` also answers
+    block J's queries against block I (the transposed products), and the
+    diagonal tile ``(I, I)`` carries its rows once, as side 0.
+    """
+
+    def pick(cos, dots, q_ids, c_ids):
+        not_self = q_ids[:, None] != c_ids[None, :]
+        valid = not_self & (dots > 0)
+        best = _best_k(cos, c_ids, k, valid)
+        qi = np.repeat(np.arange(len(q_ids)), best.shape[1])
+        ci = best.reshape(-1)
+        keep = valid[qi, ci]
+        qi, ci = qi[keep], ci[keep]
+        return pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": cos[qi, ci]})
+
+    def nonzero(dots, q_ids, c_ids):
+        qi, ci = np.nonzero((dots != 0) & (q_ids[:, None] != c_ids[None, :]))
+        return pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": dots[qi, ci]})
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0:
+            return _empty_pairs()
+        diagonal = symmetric and int(pdf["qb"].iloc[0]) == int(pdf["cb"].iloc[0])
         is_q = pdf["side"].to_numpy() == 0
+        is_c = is_q if diagonal else ~is_q
         rows = pdf["row"].to_numpy(dtype=np.int64)
-        cols = pdf["col"].to_numpy()
         vals = pdf["val"].to_numpy(dtype=np.float64)
-        col_codes, _ = pd.factorize(cols)
+        col_codes, _ = pd.factorize(pdf["col"].to_numpy())
         q_ids, q_row = np.unique(rows[is_q], return_inverse=True)
-        c_ids, c_row = np.unique(rows[~is_q], return_inverse=True)
+        c_ids, c_row = np.unique(rows[is_c], return_inverse=True)
         nq, nc = len(q_ids), len(c_ids)
         if nq == 0 or nc == 0:
-            return pd.DataFrame({"q": [], "c": [], "score": []}).astype({"q": "int64", "c": "int64", "score": "float64"})
-        dots = _sparse_products(
-            q_row, col_codes[is_q], vals[is_q], c_row, col_codes[~is_q], vals[~is_q], nq, nc
-        )
-        not_self = q_ids[:, None] != c_ids[None, :]
+            return _empty_pairs()
+        dots = _sparse_products(q_row, col_codes[is_q], vals[is_q], c_row, col_codes[is_c], vals[is_c], nq, nc)
+        both_ways = symmetric and not diagonal
         if partial:
-            qi, ci = np.nonzero((dots != 0) & not_self)
-            return pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": dots[qi, ci]})
+            out = nonzero(dots, q_ids, c_ids)
+            return pd.concat([out, nonzero(dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
         qn = np.sqrt(np.bincount(q_row, weights=vals[is_q] ** 2, minlength=nq))
-        cn = np.sqrt(np.bincount(c_row, weights=vals[~is_q] ** 2, minlength=nc))
+        cn = np.sqrt(np.bincount(c_row, weights=vals[is_c] ** 2, minlength=nc))
         denom = qn[:, None] * cn[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             cos = np.where(denom > 0, dots / denom, 0.0)
-        valid = not_self & (dots > 0)
-        best = _best_k(cos, c_ids, k, valid)
-        qi = np.repeat(np.arange(nq), best.shape[1])
-        ci = best.reshape(-1)
-        keep = valid[qi, ci]
-        qi, ci = qi[keep], ci[keep]
-        return pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": cos[qi, ci]})
+        out = pick(cos, dots, q_ids, c_ids)
+        return pd.concat([out, pick(cos.T, dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
 
     return fn
 
@@ -212,19 +232,30 @@ def sparse_cosine_topk(
     n_slices = max(1, math.ceil(biggest / cell_budget))
     partial = n_slices > 1
     e = e.withColumn("slc", F.pmod(F.xxhash64("col"), F.lit(n_slices)).cast("int"))
-    others = F.sequence(F.lit(0), F.lit(nb - 1))
-    q_side = e
-    if queries is not None:
-        q_side = e.join(query_rows, "row", "left_semi")
-    q_side = q_side.select(
-        F.col("blk").alias("qb"), F.explode(others).alias("cb"), "slc", F.lit(0).alias("side"), "row", "col", "val"
-    )
-    c_side = e.select(
-        F.explode(others).alias("qb"), F.col("blk").alias("cb"), "slc", F.lit(1).alias("side"), "row", "col", "val"
-    )
-    tiles = q_side.unionByName(c_side)
-    tiles = spread_tiles(tiles, ["qb", "cb", "slc"], nb * nb * n_slices)
-    scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, partial), _PAIR_SCHEMA)
+    symmetric = queries is None
+    if symmetric:
+        # Every row is a query: score each unordered block pair once.  Block I
+        # goes to tiles (I, J >= I) as side 0 and to tiles (J < I, I) as side 1.
+        q_side = e.select(
+            F.col("blk").alias("qb"), F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))).alias("cb"), "slc",
+            F.lit(0).alias("side"), "row", "col", "val",
+        )
+        c_side = e.where(F.col("blk") > 0).select(
+            F.explode(F.sequence(F.lit(0), F.col("blk") - 1)).alias("qb"), F.col("blk").alias("cb"), "slc",
+            F.lit(1).alias("side"), "row", "col", "val",
+        )
+        n_tiles = nb * (nb + 1) // 2 * n_slices
+    else:
+        others = F.sequence(F.lit(0), F.lit(nb - 1))
+        q_side = e.join(query_rows, "row", "left_semi").select(
+            F.col("blk").alias("qb"), F.explode(others).alias("cb"), "slc", F.lit(0).alias("side"), "row", "col", "val"
+        )
+        c_side = e.select(
+            F.explode(others).alias("qb"), F.col("blk").alias("cb"), "slc", F.lit(1).alias("side"), "row", "col", "val"
+        )
+        n_tiles = nb * nb * n_slices
+    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb", "slc"], n_tiles)
+    scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, partial, symmetric), _PAIR_SCHEMA)
     if partial:
         sq = e.groupBy("row").agg(F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
         dots = scored.groupBy("q", "c").agg(F.sum("score").alias("dot"))
