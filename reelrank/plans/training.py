@@ -43,9 +43,18 @@ def load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read raw ratings with the declared schema, apply the loader's rule, write and return the table."""
     raw = read_ratings(spark, base_dir)
     loaded = C.loaded_ratings(raw)
-    out = write_table(loaded, run_path(spark, "ratings_loaded"))
-    n_in, n_out = raw.count(), out.count()
-    log.info("load_ratings: kept %d of %d rows, dropped %d", n_out, n_in, n_in - n_out)
+    root = run_path(spark, "ratings_loaded")
+    out = write_table(loaded, f"{root}/ratings")
+    report = raw.agg(
+        F.count(F.lit(1)).alias("n_input"),
+        F.count_if(
+            F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & C.valid_rating("rating")
+            & F.col("user_id").try_cast("int").isNotNull() & F.col("movie_id").try_cast("int").isNotNull()
+        ).alias("n_kept"),
+    ).withColumn("n_dropped", F.col("n_input") - F.col("n_kept"))
+    write_json_record(report, f"{root}/report")
+    r = spark.read.json(f"{root}/report").collect()[0]
+    log.info("load_ratings: kept %d of %d rows, dropped %d", r["n_kept"], r["n_input"], r["n_dropped"])
     return out
 
 
