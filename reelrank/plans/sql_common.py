@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries kept beside each report.
+"""Shared SQL fragments for the DuckDB statements kept beside each report.
 
 Each report in ``plans`` has a DuckDB-dialect SQL statement stating what it
 returns over the raw tables registered as views (``ratings``, ``movies``, ...).
