@@ -5,11 +5,10 @@
   partition summaries are merged with a group-by, and every estimate is
   raised by the total amount subtracted, so no estimate is below the true
   count and none is above it by more than ``rows / (capacity + 1)``.
-* ``approx_cosine_topk``: clustered candidate search.  Rows are projected to a
-  few dozen dimensions with hashed random signs and clustered with MLlib
-  k-means; a per-cluster upper bound on the cosine lets each query skip every
-  cluster that cannot hold a better neighbour than the ones already found.
-  Candidates are scored with the exact tile kernel, so scores are exact.
+* ``approx_cosine_topk``: pruned-candidate search.  Candidates come only from
+  columns shared by few rows (plus each row's strongest entries), which removes
+  the quadratic cost of very common columns; every candidate pair is then
+  scored exactly over all columns.
 * ``approx_dot_topn``: the same search for dot-product top-N: items are
   clustered, per-dimension cluster bounds rank the clusters for each user, and
   only clusters whose bound reaches the user's current n-th best are scored.
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions import rank_score
-from reelrank.operators.blocked import _PAIR_SCHEMA, _cosine_tile_fn, dot_topn, score_tiles, spread_tiles
+from reelrank.operators.blocked import _PAIR_SCHEMA, _best_k, _sparse_products, dot_topn, score_tiles, spread_tiles
 from reelrank.operators.topk import top_k, top_k_per_key
 from reelrank.session import ensure_checkpoint_dir
 
@@ -70,117 +69,162 @@ def heavy_hitters(df: DataFrame, key: str, n: int, capacity: int = 2000) -> Data
     return out.select("rank", F.col("k").alias(key), F.col("est").cast("bigint").alias("est_count"))
 
 
-# --- inverted-file cosine search ------------------------------------------------------
+# --- pruned-candidate cosine search ------------------------------------------------------
 
+_PAIR_CHUNK = 4_000_000
 
-def _signed_projection(entries: DataFrame, dims: int) -> DataFrame:
-    """Project sparse rows onto ``dims`` hashed random-sign directions, normalised: (row, vec)."""
-    norms = entries.groupBy("row").agg(F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
-    unit = entries.join(norms.where(F.col("norm") > 0), "row").select(
-        "row", "col", (F.col("val") / F.col("norm")).alias("v")
-    )
-    expl = unit.select("row", "v", "col", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("d"))
-    sign = F.when(F.pmod(F.xxhash64(F.col("col").cast("string"), F.col("d")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    proj = expl.groupBy("row", "d").agg(F.sum(F.col("v") * sign).alias("p"))
-    vec = proj.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("d", "p"))).alias("s"))
-    return vec.select("row", F.transform("s", lambda x: x["p"]).alias("vec"))
 
+def _pair_dots(qi, ci, q_row, q_col, q_val, c_row, c_col, c_val, nq, n_cols):
+    """Exact sparse dot products for the listed (query, candidate) index pairs.
 
-def _cluster(df: DataFrame, vec_col: str, k: int, seed: int = 42):
-    """MLlib k-means (``k`` at least 2; it may return fewer clusters on tiny inputs)."""
-    data = df.select("*", array_to_vector(F.col(vec_col)).alias("_v"))
-    model = KMeans(k=max(2, k), seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=10).fit(data)
-    return model, model.transform(data).drop("_v")
+    Work is the sum of the queries' entry counts over the pairs: each query
+    entry looks its column up in the candidate's entries (sorted keys).
+    """
+    out = np.zeros(len(qi), dtype=np.float64)
+    if len(qi) == 0:
+        return out
+    ckey = c_row.astype(np.int64) * n_cols + c_col
+    order = np.argsort(ckey, kind="stable")
+    ckey, cval = ckey[order], c_val[order]
+    qo = np.argsort(q_row, kind="stable")
+    qc, qv = q_col[qo], q_val[qo]
+    counts = np.bincount(q_row, minlength=nq)
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    per_pair = counts[qi]
+    cum = np.cumsum(per_pair)
+    lo = 0
+    while lo < len(qi):
+        base = cum[lo - 1] if lo > 0 else 0
+        hi = max(int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right")), lo + 1)
+        cnt = per_pair[lo:hi]
+        total = int(cnt.sum())
+        rep = np.repeat(np.arange(lo, hi), cnt)
+        offs = np.repeat(starts[qi[lo:hi]] - (np.cumsum(cnt) - cnt), cnt) + np.arange(total)
+        keys = ci[rep] * n_cols + qc[offs]
+        pos = np.minimum(np.searchsorted(ckey, keys), len(ckey) - 1)
+        hit = ckey[pos] == keys
+        contrib = np.where(hit, qv[offs] * cval[pos], 0.0)
+        out[lo:hi] += np.bincount(rep - lo, weights=contrib, minlength=hi - lo)
+        lo = hi
+    return out
 
 
-def _blocks_of_clusters(sizes: dict, n_clusters: int, max_block: int):
-    """Split every cluster into blocks of at most ``max_block`` rows: first block id and count per cluster."""
-    subs = {c: max(1, math.ceil(sizes.get(c, 0) / max_block)) for c in range(n_clusters)}
-    first, nxt = {}, 0
-    for c in range(n_clusters):
-        first[c] = nxt
-        nxt += subs[c]
-    return subs, first
+def _strongest(rows: np.ndarray, vals: np.ndarray, m: int) -> np.ndarray:
+    """Flags each row's ``m`` largest entries."""
+    order = np.lexsort((-vals, rows))
+    sorted_rows = rows[order]
+    first = np.searchsorted(sorted_rows, sorted_rows, side="left")
+    rank = np.arange(len(rows)) - first
+    flags = np.zeros(len(rows), dtype=bool)
+    flags[order[rank < m]] = True
+    return flags
 
 
-def _scored_tiles(e_blk: DataFrame, rowblk: DataFrame, need: DataFrame, k: int, n_tiles: int) -> DataFrame:
-    """Exact top-``k`` per query row over the candidate blocks listed for it in ``need`` (row, cb)."""
-    q_side = e_blk.join(need, "row").select(
-        F.col("blk").alias("qb"), "cb", F.lit(0).alias("slc"), F.lit(0).alias("side"), "row", "col", "val"
-    )
-    pairs = need.join(rowblk, "row").select(F.col("blk").alias("qb"), "cb").distinct()
-    c_side = e_blk.withColumnRenamed("blk", "cb").join(pairs, "cb").select(
-        "qb", "cb", F.lit(0).alias("slc"), F.lit(1).alias("side"), "row", "col", "val"
-    )
-    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb", "slc"], n_tiles)
-    return tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, False), _PAIR_SCHEMA)
+def _pruned_tile_fn(k: int, n_candidates: int, keep_top: int):
+    """Tile kernel: candidates from the rare columns only, then exact cosine for those pairs."""
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        is_q = pdf["side"].to_numpy() == 0
+        rows = pdf["row"].to_numpy(dtype=np.int64)
+        vals = pdf["val"].to_numpy(dtype=np.float64)
+        top = np.zeros(len(rows), dtype=bool)
+        for side in (is_q, ~is_q):
+            top[side] = _strongest(rows[side], vals[side], keep_top)
+        cand = pdf["rare"].to_numpy(dtype=bool) | top
+        col_codes, uniq = pd.factorize(pdf["col"].to_numpy())
+        n_cols = max(1, len(uniq))
+        q_ids, q_row = np.unique(rows[is_q], return_inverse=True)
+        c_ids, c_row = np.unique(rows[~is_q], return_inverse=True)
+        nq, nc = len(q_ids), len(c_ids)
+        if nq == 0 or nc == 0:
+            return pd.DataFrame({"q": [], "c": [], "score": []}).astype({"q": "int64", "c": "int64", "score": "float64"})
+        qm, cm = cand[is_q], cand[~is_q]
+        rough = _sparse_products(
+            q_row[qm], col_codes[is_q][qm], vals[is_q][qm], c_row[cm], col_codes[~is_q][cm], vals[~is_q][cm], nq, nc
+        )
+        qn = np.sqrt(np.bincount(q_row, weights=vals[is_q] ** 2, minlength=nq))
+        cn = np.sqrt(np.bincount(c_row, weights=vals[~is_q] ** 2, minlength=nc))
+        valid = (rough > 0) & (q_ids[:, None] != c_ids[None, :])
+        # Rank candidates by their partial cosine (partial dot over the full norms).
+        best = _best_k(rough / np.maximum(qn[:, None] * cn[None, :], 1e-300), c_ids, n_candidates, valid)
+        qi = np.repeat(np.arange(nq), best.shape[1])
+        ci = best.reshape(-1)
+        keep = valid[qi, ci]
+        qi, ci = qi[keep], ci[keep]
+        dots = _pair_dots(qi, ci, q_row, col_codes[is_q], vals[is_q], c_row, col_codes[~is_q], vals[~is_q], nq, n_cols)
+        cos = dots / (qn[qi] * cn[ci])
+        out = pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": cos})
+        out["r"] = -np.floor(out["score"].to_numpy() * 1e6 + 0.5)
+        out = out.sort_values(["q", "r", "c"]).groupby("q", sort=False).head(k)
+        return out[["q", "c", "score"]]
+
+    return fn
 
 
 def approx_cosine_topk(
-    entries: DataFrame, k: int, *, dims: int = 32, probes: int = 2, max_block: int = 2048
+    entries: DataFrame, k: int, *, max_df: int | None = None, keep_top: int = 3, candidates: int | None = None,
+    parallelism: int = 8, max_block: int = 2048,
 ) -> DataFrame:
-    """Nearest rows by cosine of sparse non-negative vectors, searched cluster by cluster.
-
-    Rows are clustered (k-means on a hashed random-sign projection).  For every
-    cluster the element-wise maximum of its unit vectors bounds the cosine of
-    any query with any of its members.  Round one scores each query against
-    its own cluster and the ``probes`` clusters of highest bound; round two
-    scores it only against the remaining clusters whose bound reaches the
-    query's current k-th best score.  Scores are exact and no cluster that
-    could hold a better neighbour is skipped; the saving is every cluster whose
-    bound rules it out.  Returns ``(row, rank, neighbor, score)``, up to ``k``
-    positive-score neighbours per row, never the row itself.
+    """Approximate nearest rows by cosine of sparse non-negative vectors; returned scores are exact.
+
+    The cost of an exact search is dominated by the most common columns (a
+    column shared by d rows costs d squared products).  Here candidates come
+    only from columns shared by at most ``max_df`` rows (default: a tenth of
+    the rows, at least 64), plus each row's ``keep_top`` strongest
+    entries so that every row can find candidates; each query keeps its best
+    ``candidates`` (default ``3k``) by that partial score, and only those pairs
+    are scored exactly over all columns.  Returns ``(row, rank, neighbor,
+    score)``: up to ``k`` neighbours with positive score per row, best first,
+    never the row itself.
     """
     spark = entries.sparkSession
     ensure_checkpoint_dir(spark)
-    # Several planning actions read the entries: materialise them once (this
-    # also cuts the lineage of the feature pipeline that produced them).
     e = entries.select(F.col("row").cast("long").alias("row"), "col", F.col("val").cast("double").alias("val")).where(
         F.col("val") != 0
     ).checkpoint()
-    proj = _signed_projection(e, dims).persist()
-    n_rows = proj.count()
+    n_rows = e.select("row").distinct().count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
-    n_clusters = max(2, int(math.ceil(math.sqrt(n_rows))))
-    _, assigned = _cluster(proj, "vec", n_clusters)
-    assigned = assigned.select("row", "cluster").checkpoint()
-    proj.unpersist()
-    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-    subs, first = _blocks_of_clusters(sizes, n_clusters, max_block)
-    n_sub = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
-    first_map = F.create_map(*[x for c, b in first.items() for x in (F.lit(c), F.lit(b))])
-    rowblk = assigned.select(
-        "row", "cluster",
-        (first_map[F.col("cluster")] + F.pmod(F.xxhash64("row"), n_sub[F.col("cluster")])).cast("int").alias("blk"),
+    limit_df = max_df or max(64, n_rows // 10)
+    n_cand = candidates or 3 * k
+    # Columns shared by more than ``limit_df`` rows: at most nnz / limit_df of them.
+    common = e.groupBy("col").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > limit_df)
+    flagged = e.join(common.select("col", F.lit(False).alias("_c")), "col", "left").select(
+        "row", "col", "val", F.col("_c").isNull().alias("rare")
     )
-    e_blk = e.join(rowblk.select("row", "blk"), "row")
-    # Unit vectors, the per-cluster element-wise maxima, and each (row, cluster) bound.
-    norms = e.groupBy("row").agg(F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
-    unit = e.join(norms, "row").select("row", "col", (F.col("val") / F.col("norm")).alias("u"))
-    cmax = unit.join(assigned, "row").groupBy("cluster", "col").agg(F.max("u").alias("m"))
-    bounds = unit.join(cmax, "col").groupBy("row", "cluster").agg(F.sum(F.col("u") * F.col("m")).alias("bound"))
-    bounds = bounds.checkpoint()
-    blocks_of = F.create_map(*[x for c in range(n_clusters) for x in
-                               (F.lit(c), F.array(*[F.lit(first[c] + i) for i in range(subs[c])]))])
-    own = assigned.select("row", "cluster")
-    best = top_k_per_key(bounds, ["row"], [F.col("bound").desc(), F.col("cluster").asc()], probes).select("row", "cluster")
-    first_round = own.unionByName(best).distinct()
-    need1 = first_round.select("row", F.explode(blocks_of[F.col("cluster")]).alias("cb"))
-    n_blocks = sum(subs.values())
-    r1 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need1, k, n_blocks * (probes + 1)).checkpoint()
-    r1_top = top_k_per_key(r1, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
-    kth = r1_top.groupBy("q").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("s"))
-    kth = kth.select(F.col("q").alias("row"), F.when(F.col("n") >= k, F.col("s")).otherwise(F.lit(0.0)).alias("kth"))
-    rest = bounds.join(first_round, ["row", "cluster"], "left_anti").join(kth, "row", "left")
-    # Slack covers summation-order noise and scores that tie after rounding to 6 decimals.
-    rest = rest.where((F.col("bound") > 0) & (F.col("bound") >= F.coalesce(F.col("kth"), F.lit(0.0)) - 1e-6))
-    need2 = rest.select("row", F.explode(blocks_of[F.col("cluster")]).alias("cb"))
-    r2 = _scored_tiles(e_blk, rowblk.select("row", "blk"), need2, k, n_blocks * n_blocks)
-    ranked = top_k_per_key(r1.unionByName(r2), ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
+    nb = max(1, math.ceil(n_rows / max_block), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n_rows // 64)))
+    blk = flagged.withColumn("blk", F.pmod(F.xxhash64("row"), F.lit(nb)).cast("int")).checkpoint()
+    others = F.sequence(F.lit(0), F.lit(nb - 1))
+    q_side = blk.select(F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit(0).alias("side"),
+                        "row", "col", "val", "rare")
+    c_side = blk.select(F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"),
+                        "row", "col", "val", "rare")
+    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb"], nb * nb)
+    scored = tiles.groupBy("qb", "cb").applyInPandas(_pruned_tile_fn(k, n_cand, keep_top), _PAIR_SCHEMA)
+    ranked = top_k_per_key(scored, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
     return ranked.select(F.col("q").alias("row"), "rank", F.col("c").alias("neighbor"), "score")
 
 
+# --- clustered dot-product top-N ---------------------------------------------------------
+
+
+def _cluster(df: DataFrame, vec_col: str, k: int, seed: int = 42):
+    """MLlib k-means (``k`` at least 2; it may return fewer clusters on tiny inputs)."""
+    data = df.select("*", array_to_vector(F.col(vec_col)).alias("_v"))
+    model = KMeans(k=max(2, k), seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=10).fit(data)
+    return model, model.transform(data).drop("_v")
+
+
+def _blocks_of_clusters(sizes: dict, n_clusters: int, max_block: int):
+    """Split every cluster into blocks of at most ``max_block`` rows: first block id and count per cluster."""
+    subs = {c: max(1, math.ceil(sizes.get(c, 0) / max_block)) for c in range(n_clusters)}
+    first, nxt = {}, 0
+    for c in range(n_clusters):
+        first[c] = nxt
+        nxt += subs[c]
+    return subs, first
+
+
 # --- inverted-file dot-product top-N ------------------------------------------------------
 
 
