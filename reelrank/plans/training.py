@@ -383,13 +383,22 @@ EVAL_SCHEMA = T.StructType([
 ])
 
 
+def evaluate_params(spark: SparkSession, base_dir: str, params: M.Params) -> dict:
+    """Retrain ``params`` on the training split plus validation and score the test split.
+
+    Uses the same seeded hash split as the training job, so the same
+    parameters reproduce the training job's test metrics.
+    """
+    train, val, test = _split_parts(spark, base_dir)
+    model = M.fit_als(SP.combine(train, val), params.rank, params.reg_param, params.max_iter)
+    return M.score_values(model, test)
+
+
 def evaluate_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the latest winning parameters, re-split, retrain on train plus validation, score test, record it."""
     run = latest_best(_unique_runs(spark, base_dir))
     best = run["best_params"]
-    train, val, test = _split_parts(spark, base_dir)
-    model = M.fit_als(SP.combine(train, val), best["rank"], best["reg_param"], best["max_iter"])
-    s = M.score_values(model, test)
+    s = evaluate_params(spark, base_dir, M.Params(best["rank"], best["reg_param"], best["max_iter"]))
     row = (run["run_id"], best["rank"], best["reg_param"], best["max_iter"], s["rmse"], s["mae"],
            s["n_scored"], s["n_dropped"])
     out = spark.createDataFrame([row], EVAL_SCHEMA)

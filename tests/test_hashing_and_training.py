@@ -134,3 +134,9 @@ def test_train_job_end_to_end(spark, tiny_dir):
     grid = [(r, g, i) for r in (10, 20, 50) for g in (0.01, 0.05, 0.1) for i in (10, 15)]
     assert (out["best_rank"], out["best_reg_param"], out["best_max_iter"]) in grid
     assert np.isfinite(out["rmse_val_best"]) and np.isfinite(out["rmse_test"])
+    # Re-evaluating the winner reproduces the training job's test metrics.
+    from reelrank.operators.als import Params
+
+    again = TR.evaluate_params(spark, tiny_dir, Params(out["best_rank"], out["best_reg_param"], out["best_max_iter"]))
+    assert again["rmse"] == pytest.approx(out["rmse_test"], rel=1e-9)
+    assert again["mae"] == pytest.approx(out["mae_test"], rel=1e-9)
