@@ -15,10 +15,11 @@ Memory per tile is bounded by the block size, never by the size of one group:
   is the sum over shared columns of ``(query entries) x (candidate entries)``
   and no pair list is ever materialised outside the tile;
 * a row with a very large number of entries (a film holding a third of all
-  ratings) would make every tile of its block large, so when any block is over
-  the cell budget the columns are also hashed into ``n_col_blocks`` slices; the
-  tiles then emit partial dot products, which are summed per pair with a
-  partially-aggregated group-by before the cosine and the top-k.
+  ratings) would make every tile of its block large, so the columns of the
+  tiles touching an over-budget block are also hashed into slices; those tiles
+  emit partial dot products, which are summed per pair with a
+  partially-aggregated group-by before the cosine and the top-k, while all
+  other tiles still rank in place.
 
 Zero-score candidates are exact too: scores are non-negative, so a query's
 zero-score neighbours are the smallest ids among candidates it shares nothing
@@ -113,10 +114,15 @@ def _empty_pairs() -> pd.DataFrame:
     return pd.DataFrame({"q": [], "c": [], "score": []}).astype({"q": "int64", "c": "int64", "score": "float64"})
 
 
-def _cosine_tile_fn(k: int, partial: bool, symmetric: bool = False):
+_PART_SCHEMA = T.StructType(_PAIR_SCHEMA.fields + [T.StructField("part", T.BooleanType())])
+
+
+def _cosine_tile_fn(k: int, symmetric: bool = False):
     """pandas kernel for one tile of the sparse cosine search.
 
     Side 0 rows are the tile's query block, side 1 rows its candidate block.
+    A tile whose columns are sliced (``ns`` > 1) holds only part of each row,
+    so it emits partial dot products (``part`` true) instead of cosines.
     In a ``symmetric`` search a tile ``(I, J)`` with ``I < J`` also answers
     block J's queries against block I (the transposed products), and the
     diagonal tile ``(I, I)`` carries its rows once, as side 0.
@@ -136,9 +142,14 @@ def _cosine_tile_fn(k: int, partial: bool, symmetric: bool = False):
         qi, ci = np.nonzero((dots != 0) & (q_ids[:, None] != c_ids[None, :]))
         return pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": dots[qi, ci]})
 
+    def tagged(df: pd.DataFrame, part: bool) -> pd.DataFrame:
+        df["part"] = part
+        return df
+
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) == 0:
-            return _empty_pairs()
+            return tagged(_empty_pairs(), False)
+        partial = int(pdf["ns"].iloc[0]) > 1
         diagonal = symmetric and int(pdf["qb"].iloc[0]) == int(pdf["cb"].iloc[0])
         is_q = pdf["side"].to_numpy() == 0
         is_c = is_q if diagonal else ~is_q
@@ -149,19 +160,21 @@ def _cosine_tile_fn(k: int, partial: bool, symmetric: bool = False):
         c_ids, c_row = np.unique(rows[is_c], return_inverse=True)
         nq, nc = len(q_ids), len(c_ids)
         if nq == 0 or nc == 0:
-            return _empty_pairs()
+            return tagged(_empty_pairs(), partial)
         dots = _sparse_products(q_row, col_codes[is_q], vals[is_q], c_row, col_codes[is_c], vals[is_c], nq, nc)
         both_ways = symmetric and not diagonal
         if partial:
             out = nonzero(dots, q_ids, c_ids)
-            return pd.concat([out, nonzero(dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
+            out = pd.concat([out, nonzero(dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
+            return tagged(out, True)
         qn = np.sqrt(np.bincount(q_row, weights=vals[is_q] ** 2, minlength=nq))
         cn = np.sqrt(np.bincount(c_row, weights=vals[is_c] ** 2, minlength=nc))
         denom = qn[:, None] * cn[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             cos = np.where(denom > 0, dots / denom, 0.0)
         out = pick(cos, dots, q_ids, c_ids)
-        return pd.concat([out, pick(cos.T, dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
+        out = pd.concat([out, pick(cos.T, dots.T, c_ids, q_ids)], ignore_index=True) if both_ways else out
+        return tagged(out, False)
 
     return fn
 
@@ -227,43 +240,52 @@ def sparse_cosine_topk(
     )
     block = F.pmod(F.xxhash64("row"), F.lit(nb)).cast("int")
     e = e.withColumn("blk", block).checkpoint()
-    # Column slices: only when some block would exceed the cell budget.
-    biggest = e.groupBy("blk").count().agg(F.max("count")).collect()[0][0] or 0
-    n_slices = max(1, math.ceil(biggest / cell_budget))
-    partial = n_slices > 1
-    e = e.withColumn("slc", F.pmod(F.xxhash64("col"), F.lit(n_slices)).cast("int"))
+    # Column slices, per block: a block over the cell budget (a very long row
+    # lands in it) has its columns hashed into slices; only tiles touching such
+    # a block emit partial dot products, every other tile ranks in place.
+    sizes = {r["blk"]: r["count"] for r in e.groupBy("blk").count().collect()}
+    slices = {b: max(1, math.ceil(sizes.get(b, 0) / cell_budget)) for b in range(nb)}
+    any_partial = max(slices.values()) > 1
+    slice_map = F.create_map(*[x for b, v in slices.items() for x in (F.lit(b), F.lit(v))])
     symmetric = queries is None
     if symmetric:
         # Every row is a query: score each unordered block pair once.  Block I
         # goes to tiles (I, J >= I) as side 0 and to tiles (J < I, I) as side 1.
         q_side = e.select(
-            F.col("blk").alias("qb"), F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))).alias("cb"), "slc",
+            F.col("blk").alias("qb"), F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))).alias("cb"),
             F.lit(0).alias("side"), "row", "col", "val",
         )
         c_side = e.where(F.col("blk") > 0).select(
-            F.explode(F.sequence(F.lit(0), F.col("blk") - 1)).alias("qb"), F.col("blk").alias("cb"), "slc",
+            F.explode(F.sequence(F.lit(0), F.col("blk") - 1)).alias("qb"), F.col("blk").alias("cb"),
             F.lit(1).alias("side"), "row", "col", "val",
         )
-        n_tiles = nb * (nb + 1) // 2 * n_slices
+        pairs = [(i, j) for i in range(nb) for j in range(i, nb)]
     else:
         others = F.sequence(F.lit(0), F.lit(nb - 1))
         q_side = e.join(query_rows, "row", "left_semi").select(
-            F.col("blk").alias("qb"), F.explode(others).alias("cb"), "slc", F.lit(0).alias("side"), "row", "col", "val"
+            F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit(0).alias("side"), "row", "col", "val"
         )
         c_side = e.select(
-            F.explode(others).alias("qb"), F.col("blk").alias("cb"), "slc", F.lit(1).alias("side"), "row", "col", "val"
+            F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"), "row", "col", "val"
         )
-        n_tiles = nb * nb * n_slices
-    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb", "slc"], n_tiles)
-    scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, partial, symmetric), _PAIR_SCHEMA)
-    if partial:
+        pairs = [(i, j) for i in range(nb) for j in range(nb)]
+    n_tiles = sum(max(slices[i], slices[j]) for i, j in pairs)
+    tiles = q_side.unionByName(c_side).withColumn(
+        "ns", F.greatest(slice_map[F.col("qb")], slice_map[F.col("cb")])
+    ).withColumn("slc", F.pmod(F.xxhash64("col"), F.col("ns")).cast("int"))
+    tiles = spread_tiles(tiles, ["qb", "cb", "slc"], n_tiles)
+    scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, symmetric), _PART_SCHEMA)
+    if any_partial:
         sq = e.groupBy("row").agg(F.sqrt(F.sum(F.col("val") * F.col("val"))).alias("norm"))
-        dots = scored.groupBy("q", "c").agg(F.sum("score").alias("dot"))
-        scored = (
+        dots = scored.where(F.col("part")).groupBy("q", "c").agg(F.sum("score").alias("dot"))
+        summed = (
             dots.join(sq.select(F.col("row").alias("q"), F.col("norm").alias("nq")), "q")
             .join(sq.select(F.col("row").alias("c"), F.col("norm").alias("nc")), "c")
             .select("q", "c", (F.col("dot") / (F.col("nq") * F.col("nc"))).alias("score"))
         )
+        scored = scored.where(~F.col("part")).select("q", "c", "score").unionByName(summed)
+    else:
+        scored = scored.select("q", "c", "score")
     # Zero-score padding: the k + 1 smallest row ids, a list of bounded length.
     smallest = [r[0] for r in all_rows.orderBy("row").limit(k + 1).collect()]
     pad = query_rows.select(

@@ -190,3 +190,26 @@ def test_pair_dots_and_strongest_entries_match_brute_force():
     rows = np.array([1, 1, 1, 2, 2])
     vals = np.array([0.1, 0.9, 0.5, 0.3, 0.2])
     assert _strongest(rows, vals, 2).tolist() == [False, True, True, True, True]
+
+
+def test_only_tiles_of_an_over_budget_block_are_sliced(spark):
+    """One very long row: its block is sliced, the others are not; lists equal a NumPy brute force."""
+    rng = np.random.default_rng(3)
+    dense = np.zeros((40, 400))
+    dense[0, :300] = rng.integers(1, 11, 300) / 2.0
+    for r in range(1, 40):
+        dense[r, rng.choice(400, 6, replace=False)] = rng.integers(1, 11, 6) / 2.0
+    ids = np.arange(100, 140)
+    rr, cc = np.nonzero(dense)
+    entries = spark.createDataFrame(
+        [(int(ids[a]), int(b), float(dense[a, b])) for a, b in zip(rr, cc)], "row long, col long, val double"
+    )
+    rows = spark.createDataFrame([(int(i),) for i in ids], "row long")
+    got = sparse_cosine_topk(entries, rows, 5, cell_budget=200, max_block=16).toPandas()
+    norms = np.linalg.norm(dense, axis=1)
+    cos = dense @ dense.T / np.outer(norms, norms)
+    for a, q in enumerate(ids):
+        want = sorted((-round(float(cos[a, b]), 6), int(ids[b])) for b in range(40) if b != a)[:5]
+        mine = got[got.row == q].sort_values("rank")
+        assert list(mine.neighbor) == [c for _, c in want]
+        assert np.allclose(mine.score, [-s for s, _ in want], atol=1e-6)
