@@ -105,3 +105,26 @@ def test_als_recommendations_agree_with_factor_scoring(spark, tiny_dir):
     merged = recs.merge(mine, left_on=["user_id", "rank"], right_on=["user", "rank"])
     assert len(merged) == len(recs)
     assert np.allclose(merged["score_x"], merged["score_y"], atol=1e-4)
+
+
+def test_csv_readers_keep_awkward_fields(spark):
+    import csv
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    movies = [("1", 'Tide, The "Return" (1999)', "Drama|Comedy"), ("2", "Ça ira (2001)", "(no genres listed)"),
+              ("3", "Plain (1990)", "")]
+    with open(os.path.join(folder, "movies.csv"), "w", newline="", encoding="utf-8") as fh:
+        w = csv.writer(fh, quoting=csv.QUOTE_MINIMAL)
+        w.writerow(["movieId", "title", "genres"])
+        w.writerows(movies)
+    with open(os.path.join(folder, "ratings.csv"), "w", encoding="utf-8") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,1,4.5,964982703\nx,2,3.0,964982224\n1,3,bad,\n")
+    from reelrank.sources import read_movies_csv, read_ratings_csv
+
+    got = {r.movie_id: (r.title, r.genres) for r in read_movies_csv(spark, os.path.join(folder, "movies.csv")).collect()}
+    assert got[1] == ('Tide, The "Return" (1999)', "Drama|Comedy")
+    assert got[2] == ("Ça ira (2001)", "(no genres listed)")
+    rows = read_ratings_csv(spark, os.path.join(folder, "ratings.csv")).orderBy("movie_id").collect()
+    assert [(r.user_id, r.movie_id, r.rating, r.ts) for r in rows] == [
+        (1, 1, 4.5, 964982703), (None, 2, 3.0, 964982224), (1, 3, None, None)]
+    assert C.loaded_ratings(read_ratings_csv(spark, os.path.join(folder, "ratings.csv"))).count() == 1
