@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions import rank_score
-from reelrank.operators.blocked import _PAIR_SCHEMA, _best_k, _sparse_products, dot_topn, score_tiles, spread_tiles
+from reelrank.operators.blocked import (
+    _PAIR_SCHEMA,
+    _best_k,
+    _sparse_products,
+    dot_topn,
+    score_tiles,
+    sparse_cosine_topk,
+    spread_tiles,
+)
 from reelrank.operators.topk import top_k, top_k_per_key
 from reelrank.session import ensure_checkpoint_dir
 
@@ -161,9 +169,13 @@ def _pruned_tile_fn(k: int, n_candidates: int, keep_top: int):
     return fn
 
 
+EXACT_BELOW_ROWS = 50_000
+EXACT_BELOW_ITEMS = 100_000
+
+
 def approx_cosine_topk(
     entries: DataFrame, k: int, *, max_df: int | None = None, keep_top: int = 3, candidates: int | None = None,
-    parallelism: int = 8, max_block: int = 2048,
+    parallelism: int = 8, max_block: int = 2048, exact_below: int = EXACT_BELOW_ROWS,
 ) -> DataFrame:
     """Approximate nearest rows by cosine of sparse non-negative vectors; returned scores are exact.
 
@@ -176,6 +188,9 @@ def approx_cosine_topk(
     are scored exactly over all columns.  Returns ``(row, rank, neighbor,
     score)``: up to ``k`` neighbours with positive score per row, best first,
     never the row itself.
+
+    Below ``exact_below`` rows the exact blocked search is cheaper than the
+    extra candidate stages, so it is used instead (same output, exact lists).
     """
     spark = entries.sparkSession
     ensure_checkpoint_dir(spark)
@@ -185,6 +200,9 @@ def approx_cosine_topk(
     n_rows = e.select("row").distinct().count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
+    if n_rows < exact_below:
+        exact = sparse_cosine_topk(e, e.select("row").distinct(), k, parallelism=parallelism, max_block=max_block)
+        return exact.where(F.col("score") > 0)
     limit_df = max_df or max(64, n_rows // 10)
     n_cand = candidates or 3 * k
     # Columns shared by more than ``limit_df`` rows: at most nnz / limit_df of them.
@@ -230,7 +248,7 @@ def _blocks_of_clusters(sizes: dict, n_clusters: int, max_block: int):
 
 def approx_dot_topn(
     users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 1, user_block: int = 4096,
-    max_block: int = 4096, cluster_size: int = 512,
+    max_block: int = 4096, cluster_size: int = 512, exact_below: int = EXACT_BELOW_ITEMS,
 ) -> DataFrame:
     """Top-``n`` items per user by dot product, searched cluster by cluster; scores are exact.
 
@@ -239,7 +257,9 @@ def approx_dot_topn(
     its items' scores.  Round one scores each user block against the ``probes``
     clusters of highest bound of its users; round two only against the
     remaining clusters whose bound reaches some user's current n-th best score.
-    Tiles are scored with the blocked NumPy kernel.
+    Tiles are scored with the blocked NumPy kernel.  Below ``exact_below``
+    items scoring every item is cheaper than clustering, so the exact blocked
+    top-N is used instead.
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
@@ -247,6 +267,8 @@ def approx_dot_topn(
     n_users = users.count()
     if n_items == 0 or n_users == 0:
         return spark.createDataFrame([], "user long, rank int, item long, score double")
+    if n_items < exact_below:
+        return dot_topn(users, items, n, width=width)
     # Clusters of about ``cluster_size`` items: big enough that a tile is a real
     # matrix product, small enough that bounds can rule whole clusters out.
     n_clusters = max(2, int(math.ceil(n_items / cluster_size)))
