@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,9 +185,28 @@ def rating_density(spark: SparkSession, ratings: DataFrame, points: int = 200) -
     return xs.join(dens, "k", "left").select("k", "x", "density").orderBy("k")
 
 
+def smallest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct values of an integer column.
+
+    Each task keeps only its own ``n`` smallest distinct values (NumPy over
+    Arrow batches), so the shuffle moves ``n`` values per task instead of every
+    distinct value; the final distinct and ordered limit run on that handful.
+    """
+
+    def keep(batches):
+        best = np.empty(0, dtype=np.int64)
+        for pdf in batches:
+            values = pdf[column].dropna().to_numpy(dtype=np.int64)
+            best = np.unique(np.concatenate([best, values]))[:n]
+        yield pd.DataFrame({column: best})
+
+    part = df.select(F.col(column).cast("long").alias(column)).mapInPandas(keep, f"{column} long")
+    return part.distinct().orderBy(column).limit(n)
+
+
 def first_users(ratings: DataFrame, n: int = 5) -> DataFrame:
     """The n smallest distinct user ids."""
-    return ratings.select("user_id").distinct().orderBy("user_id").limit(n)
+    return smallest_distinct(ratings, "user_id", n).select(F.col("user_id").cast("int").alias("user_id"))
 
 
 def favorite_item(ratings: DataFrame) -> DataFrame:
