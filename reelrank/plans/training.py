@@ -20,7 +20,7 @@ from reelrank.operators import als as M
 from reelrank.operators import clean as C
 from reelrank.operators import splits as SP
 from reelrank.operators import text as X
-from reelrank.plans.sql_common import LOADED_RATINGS_CTE, SPLIT_BUCKET_SQL
+from reelrank.plans.sql_common import CATALOGUE_CTE, LOADED_RATINGS_CTE, SPLIT_BUCKET_SQL
 from reelrank.session import run_path, work_dir
 from reelrank.sources import read_movies, read_ratings, read_runs, write_json_record, write_table
 from reelrank.sources.artifacts import read_best_params, write_factors, write_item_features, write_run
@@ -70,6 +70,12 @@ def load_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(cat, run_path(spark, "movies_loaded"))
 
 
+LOAD_MOVIES_SQL = f"""
+WITH {CATALOGUE_CTE}
+SELECT movie_id, title, genres FROM catalogue
+"""
+
+
 # --- splits -----------------------------------------------------------------
 
 def split_ratings_hash(spark: SparkSession, base_dir: str) -> DataFrame:

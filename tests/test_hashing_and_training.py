@@ -68,6 +68,7 @@ def test_splits_and_baseline_match_sql(spark, sf_dir):
     assert_same_rows(TR.mean_baseline_errors(spark, sf_dir), duck(sf_dir, TR.MEAN_BASELINE_ERRORS_SQL))
     assert_same_rows(TR.load_ratings(spark, sf_dir), duck(sf_dir, TR.LOAD_RATINGS_SQL))
     assert_same_rows(TR.cold_start_report(spark, sf_dir), duck(sf_dir, TR.COLD_START_REPORT_SQL))
+    assert_same_rows(TR.load_movies(spark, sf_dir), duck(sf_dir, TR.LOAD_MOVIES_SQL))
 
 
 def test_two_stage_split_shares(spark, sf_dir):
