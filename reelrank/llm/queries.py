@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
-from . import benchmark_leaks, fair_mixing, language_codes, license_scan, line_crf, ngram_join, page_text, rule_lists, sentence_spans
+from . import benchmark_leaks, fair_mixing, language_codes, license_scan, line_crf, ngram_join, page_text, repeated_bytes, rule_lists, sentence_spans
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has."""
     cut = sentence_spans.remove_repeated_sentences(read(spark, sf_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_sentences", "n_removed", "text")
+
+
+def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is left without the long strings that occur twice."""
+    return repeated_bytes.remove_repeated_bytes(read(spark, sf_dir, "documents"), length=400)
