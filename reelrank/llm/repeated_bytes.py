@@ -21,6 +21,7 @@ and documents only ever receive their own recurring hashes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -58,9 +59,8 @@ def find_cells(block: TextBlock, length: int, gram: int, width: int) -> Cells:
     if starts <= 0:
         none = np.zeros(0, np.int64)
         return Cells(none, none, none, none, none.astype(np.uint64), none.astype(np.uint64), none)
-    place = np.arange(len(block.data) - gram + 1)
-    hashes = block.hashes(place, place + gram)
-    lowest, size, span = (hashes & ~_PLACE) | place.astype(np.uint64), 1, length - gram + 1
+    hashes = block.gram_hashes(gram)
+    lowest, size, span = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), 1, length - gram + 1
     while size < span:
         step = min(size, span - size)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -138,7 +138,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, wi
     """
     spark = docs.sparkSession
     save = lambda df, name: write_table(df, run_path(spark, name))
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("of"), "text").where(F.octet_length("text") >= length)
+    # Bucketed once, so that later steps bring their hashes to the texts without moving any text.
+    table, buckets = f"bytes_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("of"), "text").repartition(buckets, "of")
+    keyed.write.bucketBy(buckets, "of").option("path", run_path(spark, "bytes_texts")).option("compression", "zstd").saveAsTable(table)
+    every = spark.table(table)
+    texts = every.select("of", "text").where(F.octet_length("text") >= length)
     cells_of = lambda block: find_cells(block, length, gram, width)
     window = lambda block, start: block.hashes(start, start + length)
 
@@ -174,14 +179,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, wi
         row, start = starts_of(c, _listed(c.row, c.common, part.column("wanted")))
         return row, window(block, start)
 
-    live = save(texts.join(_recurring(_emit(texts, "", grams)), "of"), "bytes_live")
-    ranked = save(_recurring(_emit(live, "", cells_and_probes)), "bytes_ranked")
-    live = save(live.select("of", "text").join(ranked, "of"), "bytes_live")
-    cells = _emit(live, ", open boolean", open_cells)
+    emit = lambda df, name, hashes, kinds="": save(_emit(df, kinds, hashes), name)
+    live = save(_recurring(emit(texts, "bytes_grams", grams)), "bytes_live")
+    ranked = save(_recurring(emit(texts.join(live, "of"), "bytes_cells", cells_and_probes)), "bytes_ranked")
+    cells = emit(texts.join(ranked, "of"), "bytes_open", open_cells, ", open boolean")
     wanted = cells.groupBy("value").agg(F.max("open").alias("open")).where("open").select("value")
     wanted = save(cells.join(wanted, "value").groupBy("of").agg(F.collect_set("value").alias("wanted")), "bytes_wanted")
-    edges = _recurring(_emit(live.select("of", "text").join(wanted, "of"), "", all_starts))
-    known = save(ranked.join(edges.withColumnRenamed("values", "edges"), "of", "left").join(wanted, "of", "left"), "bytes_known")
+    edges = _recurring(emit(texts.join(wanted, "of"), "bytes_edges", all_starts))
+    known = ranked.join(edges.withColumnRenamed("values", "edges"), "of", "left").join(wanted, "of", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_blocks(batches, "text"):
@@ -205,5 +210,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, wi
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    every = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("of")).join(known, "of", "left")
-    return every.select("doc_id", "text", "values", "edges", "wanted").mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    known = every.join(known, "of", "left").select("doc_id", "text", "values", "edges", "wanted")
+    result = save(known.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"), "bytes_result")
+    spark.sql(f"DROP TABLE {table}")
+    return result

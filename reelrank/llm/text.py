@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bytes of text handled at once; a longer single text is a block of its own.
-BLOCK_BYTES = 1 << 21
+# Bytes of text handled at once, few enough for a processor cache; a longer single text is a block of its own.
+BLOCK_BYTES = 1 << 19
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -39,8 +39,7 @@ SYMBOL = byte_set("[#*$%&|<>]"[1:-1])
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
-    x = x.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(30)
+    x = x ^ (x >> np.uint64(30))
     x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)
     x *= np.uint64(0x94D049BB133111EB)
@@ -100,6 +99,11 @@ class TextBlock:
         inverse = _power_tables(len(self.data) + 1)[1]
         return mix((self._prefix[end] - self._prefix[start]) * inverse[start] + (end - start).astype(np.uint64))
 
+    def gram_hashes(self, n: int) -> np.ndarray:
+        """The hash of the n bytes that start at each byte, whatever text they belong to."""
+        places = len(self.data) - n + 1
+        return mix((self._prefix[n:] - self._prefix[:places]) * _power_tables(len(self.data) + 1)[1][:places] + np.uint64(n))
+
     def per_row(self, flags: np.ndarray) -> np.ndarray:
         """Number of true bytes per text, from one flag per byte."""
         return self.within(flags, self.offsets[:-1], self.offsets[1:])
