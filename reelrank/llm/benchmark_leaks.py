@@ -38,17 +38,24 @@ def window_words(n_words: int) -> tuple[int, int]:
     return n_words, 1
 
 
-def fingerprints(words: np.ndarray, width: int, step: int) -> np.ndarray:
-    """SimHash of the windows of ``width`` word hashes that begin at every ``step``-th word."""
+def votes(words: np.ndarray, step: int) -> np.ndarray:
+    """Running totals of the bits of word hashes, after every ``step`` words."""
     usable = len(words) // step * step
-    if usable < width:
-        return np.zeros(0, np.uint64)
     bits = np.unpackbits(words[:usable].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    votes = bits.reshape(-1, step, 64).sum(1, dtype=np.int16) if step > 1 else bits.astype(np.int16)
-    total = np.zeros((len(votes) + 1, 64), np.int32)
-    np.cumsum(votes, axis=0, out=total[1:])
+    # Adding the bits of a few words can't carry from one byte of a machine word to the next.
+    sums = bits.view(np.uint64).reshape(-1, step, 8).sum(1).view(np.uint8)
+    total = np.zeros((len(sums) + 1, 64), np.uint16)
+    np.cumsum(sums, axis=0, out=total[1:], dtype=np.uint16)
+    return total
+
+
+def fingerprints(total: np.ndarray, width: int, step: int) -> np.ndarray:
+    """SimHash of the windows of ``width`` words that begin at every ``step``-th word, from their votes."""
     k = width // step
-    return np.packbits(2 * (total[k:] - total[:-k]) > width, axis=1, bitorder="little").view(np.uint64).ravel()
+    if len(total) <= k:
+        return np.zeros(0, np.uint64)
+    # Totals wrap around, their differences don't.
+    return np.packbits(total[k:] - total[:-k] > width // 2, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 @dataclass
@@ -71,7 +78,7 @@ class ItemIndex:
         for k, item in enumerate(self.items):
             if item.n_words:
                 width, step = window_words(item.n_words)
-                prints.setdefault((width, step), []).append((fingerprints(block.words.hash[edge[k] : edge[k + 1]], width, 1), k))
+                prints.setdefault((width, step), []).append((fingerprints(votes(block.words.hash[edge[k] : edge[k + 1]], 1), width, 1), k))
         self.prints = {size: (np.concatenate([p for p, _ in found]), np.repeat([k for _, k in found], [len(p) for p, _ in found])) for size, found in prints.items()}
         self.tables = {size: [self._table(p, *bits) for bits in BLOCKS] for size, (p, _) in self.prints.items()}
 
@@ -85,9 +92,9 @@ class ItemIndex:
         known[near] = True
         return known, near[order], order % len(prints)
 
-    def candidates(self, words: np.ndarray, size: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, total: np.ndarray, size: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """First word and item of every window within the radius of one of the item's fingerprints."""
-        seen, (known, owner) = fingerprints(words, *size), self.prints[size]
+        seen, (known, owner) = fingerprints(total, *size), self.prints[size]
         found = []
         for (low, width), (near, values, which) in zip(BLOCKS, self.tables[size]):
             part = ((seen >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64)
@@ -105,8 +112,9 @@ class ItemIndex:
         words = block.words
         at, value = shingles(words, 5)
         best: dict[tuple[int, int], float] = {}
+        totals = {step: votes(words.hash, step) for step in {step for _, step in self.prints}}
         for size in self.prints:
-            for first, k in zip(*(x.tolist() for x in self.candidates(words.hash, size))):
+            for first, k in zip(*(x.tolist() for x in self.candidates(totals[size[1]], size))):
                 item = self.items[k]
                 row = int(words.doc[min(first + size[0] // 2, len(words.doc) - 1)])
                 # The item may begin as far before the window, or end as far behind it, as it is longer.
