@@ -44,8 +44,8 @@ def split_genres(genres: str | Column) -> Column:
 
 
 def release_year(title: str | Column) -> Column:
-    """The four digits of a final ``(YYYY)`` of the trimmed title, else null."""
-    y = F.regexp_extract(F.trim(_col(title)), r"\((\d{4})\)$", 1)
+    """The four digits of a final ``(YYYY)`` of the title, white space behind it aside, else null."""
+    y = F.regexp_extract(_col(title), r"\((\d{4})\)\s*$", 1)
     return F.when(y == "", F.lit(None)).otherwise(y.cast("int"))
 
 

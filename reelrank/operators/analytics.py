@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +89,19 @@ def _movie_sums(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_cooccurrence(ratings: DataFrame, items: DataFrame) -> DataFrame:
+    """Movies and ratings for each pair of different genres that a rated movie lists together.
+
+    Ratings are counted per movie first; a movie lists few genres, so its pairs
+    are made in place rather than by a join.
+    """
+    listed = items.where(F.col("genres").isNotNull()).select("movie_id", F.array_sort(F.array_distinct(split_genres("genres"))).alias("g"))
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).join(listed, "movie_id")
+    first = rated.select("n", "g", F.explode("g").alias("genre_a"))
+    pairs = first.select("n", "genre_a", F.explode("g").alias("genre_b")).where("genre_a < genre_b")
+    return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("n_movies"), F.sum("n").alias("n_ratings"))
+
+
 def genre_stats(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Count and mean per genre; a rating counts once for each listed genre of its movie.
 
@@ -185,28 +196,9 @@ def rating_density(spark: SparkSession, ratings: DataFrame, points: int = 200) -
     return xs.join(dens, "k", "left").select("k", "x", "density").orderBy("k")
 
 
-def smallest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
-    """The ``n`` smallest distinct values of an integer column.
-
-    Each task keeps only its own ``n`` smallest distinct values (NumPy over
-    Arrow batches), so the shuffle moves ``n`` values per task instead of every
-    distinct value; the final distinct and ordered limit run on that handful.
-    """
-
-    def keep(batches):
-        best = np.empty(0, dtype=np.int64)
-        for pdf in batches:
-            values = pdf[column].dropna().to_numpy(dtype=np.int64)
-            best = np.unique(np.concatenate([best, values]))[:n]
-        yield pd.DataFrame({column: best})
-
-    part = df.select(F.col(column).cast("long").alias(column)).mapInPandas(keep, f"{column} long")
-    return part.distinct().orderBy(column).limit(n)
-
-
 def first_users(ratings: DataFrame, n: int = 5) -> DataFrame:
     """The n smallest distinct user ids."""
-    return smallest_distinct(ratings, "user_id", n).select(F.col("user_id").cast("int").alias("user_id"))
+    return ratings.select(F.col("user_id").cast("int").alias("user_id")).where("user_id is not null").distinct().orderBy("user_id").limit(n)
 
 
 def favorite_item(ratings: DataFrame) -> DataFrame:

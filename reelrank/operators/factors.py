@@ -68,7 +68,7 @@ def health_report(df: DataFrame, kind: str, width: int = MODEL_WIDTH) -> DataFra
         F.min(F.when(f.isNotNull(), F.size(f))).alias("lo"),
         F.max(F.when(f.isNotNull(), F.size(f))).alias("hi"),
         F.count_if(f.isNotNull() & (F.size(f) != width)).alias("off"),
-        F.count_if(f.isNotNull() & ~all_finite(f)).alias("nonfin"),
+        F.count_if(F.exists(f, lambda x: F.isnan(x) | (F.abs(x) == float("inf")))).alias("nonfin"),
     )
     both = per_id.agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_rows"),

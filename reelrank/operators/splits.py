@@ -53,12 +53,23 @@ def two_stage_split(df: DataFrame, train: float = 0.8, val: float = 0.1, seed: i
     )
 
 
+def random_split(df: DataFrame, train: float = 0.8, val: float = 0.1, seed: int = 42) -> DataFrame:
+    """One seeded draw for every row, so that repeats of a pair can land in different splits."""
+    check_ratios(train, val)
+    # One pass labels all rows; three filtered draws could disagree if a task is run again.
+    return df.withColumn("draw", F.rand(seed)).withColumn(
+        "split", F.when(F.col("draw") < train, "train").when(F.col("draw") < train + val, "val").otherwise("test")
+    ).drop("draw")
+
+
 def split_ratings(df: DataFrame, train: float = 0.8, val: float = 0.1, seed: int = 42, method: str = "hash") -> DataFrame:
-    """Three-way split with a ``split`` column; ``method`` is ``hash`` (default) or ``two_stage``."""
+    """Three-way split with a ``split`` column; ``method`` is ``hash`` (default), ``two_stage`` or ``random``."""
     if method == "hash":
         return hash_split(df, train, val, seed)
-    if method in ("two_stage", "random"):
+    if method == "two_stage":
         return two_stage_split(df, train, val, seed)
+    if method == "random":
+        return random_split(df, train, val, seed)
     raise ValueError(f"unknown split method {method!r}")
 
 

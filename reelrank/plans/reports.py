@@ -125,6 +125,23 @@ def genre_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.genre_stats(_clean(spark, base_dir), _catalogue(spark, base_dir))
 
 
+def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often two genres are listed on the same rated movie, in movies and in ratings."""
+    return A.genre_cooccurrence(_clean(spark, base_dir), _catalogue(spark, base_dir))
+
+
+GENRE_COOCCURRENCE_SQL = f"""
+WITH {CLEAN_RATINGS_CTE}, {CATALOGUE_CTE},
+n AS (SELECT movie_id, count(*) AS n FROM clean GROUP BY movie_id),
+g AS (
+    SELECT DISTINCT m.movie_id, n.n, unnest(string_split(m.genres, '|')) AS genre
+    FROM n JOIN catalogue m USING (movie_id) WHERE m.genres IS NOT NULL
+)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_movies, CAST(sum(a.n) AS BIGINT) AS n_ratings
+FROM g a JOIN g b ON a.movie_id = b.movie_id AND a.genre < b.genre GROUP BY ALL
+"""
+
+
 GENRE_STATS_SQL = f"""
 WITH {CLEAN_RATINGS_CTE}, {CATALOGUE_CTE},
 g AS (
@@ -275,7 +292,7 @@ def release_year_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 RELEASE_YEAR_STATS_SQL = f"""
 WITH {CLEAN_RATINGS_CTE}, {CATALOGUE_CTE},
 y AS (
-    SELECT movie_id, CAST(regexp_extract(trim(title), '\\((\\d{{4}})\\)$', 1) AS INTEGER) AS release_year
+    SELECT movie_id, CAST(regexp_extract(title, '\\((\\d{{4}})\\)\\s*$', 1) AS INTEGER) AS release_year
     FROM catalogue WHERE regexp_matches(trim(title), '\\(\\d{{4}}\\)$')
 )
 SELECT release_year, count(DISTINCT movie_id) AS n_movies, count(*) AS n_ratings, avg(rating) AS avg_rating

@@ -96,6 +96,11 @@ def split_ratings_two_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.two_stage_split(_loaded(spark, base_dir), TRAIN_RATIO, VAL_RATIO, SEED)
 
 
+def split_ratings_random(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One seeded random draw of every loaded rating into train, validation or test."""
+    return SP.random_split(_loaded(spark, base_dir), TRAIN_RATIO, VAL_RATIO, SEED)
+
+
 def split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in total and in each split of the seeded hash split."""
     return SP.split_counts(SP.hash_split(_loaded(spark, base_dir), TRAIN_RATIO, VAL_RATIO, SEED))

@@ -26,6 +26,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +69,17 @@ def _drain(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(out).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -79,7 +87,9 @@ def _read_latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The output of the most recent micro-batch (for jobs that rewrite a small result per batch)."""
     try:
         df = spark.read.schema(schema + ", batch bigint").parquet(out)
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
     last = df.agg(F.max("batch")).collect()[0][0]
     return df.where(F.col("batch") == last).drop("batch")
@@ -118,8 +128,9 @@ def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str, up
         base_v = bases.agg(F.max("v")).collect()[0][0]
         if base_v is not None:
             parts.append(bases.where(F.col("v") == base_v).withColumnRenamed("v", "batch"))
-    except Exception:
-        base_v = None
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
     try:
         deltas = spark.read.schema(schema + ", batch bigint").parquet(os.path.join(out, "deltas"))
         if base_v is not None:
@@ -127,8 +138,9 @@ def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str, up
         if upto is not None:
             deltas = deltas.where(F.col("batch") <= upto)
         parts.append(deltas)
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
     if not parts:
         return spark.createDataFrame([], schema)
     merged = parts[0]
@@ -146,15 +158,19 @@ def ingest_ratings(spark: SparkSession, source: str, out: str, checkpoint: str)
     tagged = C.cast_ratings(stream).withColumn(
         "accepted",
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & C.valid_rating("rating"),
-    ).dropDuplicates(RATING_COLS + ["accepted"])
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch={batch_id:012d}"
-        batch.where("accepted").drop("accepted").write.mode("overwrite").parquet(os.path.join(out, "data", name))
-        rejected = batch.where(~F.col("accepted")).agg(F.count(F.lit(1)).alias("n_rejected"))
-        rejected.write.mode("overwrite").json(os.path.join(out, "rejected", name))
+        batch.write.mode("overwrite").parquet(os.path.join(out, "data", f"batch={batch_id:012d}"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rejected = batch.agg(F.count(F.lit(1)).alias("n_rejected"))
+        rejected.write.mode("overwrite").json(os.path.join(out, "rejected", f"batch={batch_id:012d}"))
 
-    _drain(tagged.writeStream.foreachBatch(write), checkpoint)
+    # Two queries, as every rejected row counts but only distinct accepted ones are kept.
+    accepted = tagged.where("accepted").drop("accepted").dropDuplicates(RATING_COLS)
+    _drain(accepted.writeStream.foreachBatch(write), os.path.join(checkpoint, "accepted"))
+    _drain(tagged.where("not accepted").writeStream.foreachBatch(count), os.path.join(checkpoint, "rejected"))
 
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:

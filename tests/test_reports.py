@@ -20,6 +20,7 @@ CASES = [
     (R.rating_histogram, R.RATING_HISTOGRAM_SQL),
     (R.rating_density, R.RATING_DENSITY_SQL),
     (R.first_users, R.FIRST_USERS_SQL),
+    (R.genre_cooccurrence, R.GENRE_COOCCURRENCE_SQL),
     (R.favorite_movie, R.FAVORITE_MOVIE_SQL),
     (R.user_activity, R.USER_ACTIVITY_SQL),
     (R.user_genre_affinity, R.USER_GENRE_AFFINITY_SQL),
