@@ -1,17 +1,12 @@
 """Approximate operators for very large inputs: sketches and candidate-search neighbours.
 
-* ``heavy_hitters``: bounded-memory frequent items.  Each partition keeps at
-  most ``capacity`` counters (Misra-Gries, reduced batch by batch), the
-  partition summaries are merged with a group-by, and every estimate is
-  raised by the total amount subtracted, so no estimate is below the true
-  count and none is above it by more than ``rows / (capacity + 1)``.
+* ``heavy_hitters``: the most frequent values from Spark's frequent-items sketch.
 * ``approx_cosine_topk``: pruned-candidate search.  Candidates come only from
   columns shared by few rows (plus each row's strongest entries), which removes
   the quadratic cost of very common columns; every candidate pair is then
   scored exactly over all columns.
-* ``approx_dot_topn``: the same search for dot-product top-N: items are
-  clustered, per-dimension cluster bounds rank the clusters for each user, and
-  only clusters whose bound reaches the user's current n-th best are scored.
+* ``approx_dot_topn``: users with similar tastes share a list of candidate
+  items, and every user is scored exactly against the list of their group.
 """
 
 from __future__ import annotations
@@ -24,16 +19,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelrank.functions import rank_score
+from reelrank.functions import l2_norm, rank_score
 from reelrank.operators.blocked import (
     _PAIR_SCHEMA,
     _best_k,
     _sparse_products,
     dot_topn,
     score_tiles,
-    sparse_cosine_topk,
     spread_tiles,
 )
 from reelrank.operators.topk import top_k, top_k_per_key
@@ -42,39 +35,16 @@ from reelrank.session import ensure_checkpoint_dir
 # --- frequent items -----------------------------------------------------------------
 
 
-def heavy_hitters(df: DataFrame, key: str, n: int, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, n: int, tracked: int = 10_000) -> DataFrame:
     """Approximate ``n`` most frequent values of ``key``: ``(rank, key, est_count)``.
 
-    Estimates never undercount and overcount by at most ``rows / (capacity + 1)``.
+    Each task keeps a sketch of at most ``tracked`` counters.  Estimates never
+    undercount and overcount by at most ``3.5 / tracked`` of all rows; values
+    rarer than that may be missing.
     """
-    schema = T.StructType([
-        T.StructField("k", T.LongType()),
-        T.StructField("c", T.LongType()),
-        T.StructField("dec", T.LongType()),
-    ])
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        dec = 0
-        for pdf in batches:
-            vc = pdf[key].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = int(counts.nlargest(capacity + 1).iloc[-1])
-                counts = counts - cut
-                counts = counts[counts > 0]
-                dec += cut
-        yield pd.DataFrame({"k": counts.index.astype("int64"), "c": counts.to_numpy(dtype="int64"),
-                            "dec": np.zeros(len(counts), dtype="int64")})
-        yield pd.DataFrame({"k": [None], "c": [0], "dec": [dec]}).astype({"c": "int64", "dec": "int64"})
-
-    ensure_checkpoint_dir(df.sparkSession)
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(summarise, schema)
-    summaries = summaries.checkpoint()
-    total_dec = summaries.agg(F.sum("dec")).collect()[0][0] or 0
-    est = summaries.where(F.col("k").isNotNull()).groupBy("k").agg((F.sum("c") + F.lit(total_dec)).alias("est"))
-    out = top_k(est, [F.col("est").desc(), F.col("k").asc()], n)
-    return out.select("rank", F.col("k").alias(key), F.col("est").cast("bigint").alias("est_count"))
+    found = df.agg(F.expr(f"approx_top_k(`{key}`, {2 * n}, {tracked})").alias("top")).select(F.inline("top"))
+    named = found.select(F.col("item").alias(key), F.col("count").cast("bigint").alias("est_count"))
+    return top_k(named, [F.col("est_count").desc(), F.col(key).asc()], n).select("rank", key, "est_count")
 
 
 # --- pruned-candidate cosine search ------------------------------------------------------
@@ -169,28 +139,20 @@ def _pruned_tile_fn(k: int, n_candidates: int, keep_top: int):
     return fn
 
 
-EXACT_BELOW_ROWS = 50_000
-EXACT_BELOW_ITEMS = 100_000
-
-
 def approx_cosine_topk(
-    entries: DataFrame, k: int, *, max_df: int | None = None, keep_top: int = 3, candidates: int | None = None,
-    parallelism: int = 8, max_block: int = 2048, exact_below: int = EXACT_BELOW_ROWS,
+    entries: DataFrame, k: int, *, max_share: float = 0.1, keep_top: int = 3, candidates: int | None = None,
+    parallelism: int = 8, max_block: int = 2048,
 ) -> DataFrame:
     """Approximate nearest rows by cosine of sparse non-negative vectors; returned scores are exact.
 
     The cost of an exact search is dominated by the most common columns (a
     column shared by d rows costs d squared products).  Here candidates come
-    only from columns shared by at most ``max_df`` rows (default: a tenth of
-    the rows, at least 64), plus each row's ``keep_top`` strongest
-    entries so that every row can find candidates; each query keeps its best
+    only from columns shared by at most ``max_share`` of the rows, plus each
+    row's ``keep_top`` strongest entries so that every row can find candidates; each query keeps its best
     ``candidates`` (default ``3k``) by that partial score, and only those pairs
     are scored exactly over all columns.  Returns ``(row, rank, neighbor,
     score)``: up to ``k`` neighbours with positive score per row, best first,
     never the row itself.
-
-    Below ``exact_below`` rows the exact blocked search is cheaper than the
-    extra candidate stages, so it is used instead (same output, exact lists).
     """
     spark = entries.sparkSession
     ensure_checkpoint_dir(spark)
@@ -200,13 +162,8 @@ def approx_cosine_topk(
     n_rows = e.select("row").distinct().count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
-    if n_rows < exact_below:
-        exact = sparse_cosine_topk(e, e.select("row").distinct(), k, parallelism=parallelism, max_block=max_block)
-        return exact.where(F.col("score") > 0)
-    limit_df = max_df or max(64, n_rows // 10)
     n_cand = candidates or 3 * k
-    # Columns shared by more than ``limit_df`` rows: at most nnz / limit_df of them.
-    common = e.groupBy("col").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > limit_df)
+    common = e.groupBy("col").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > max_share * n_rows)
     flagged = e.join(common.select("col", F.lit(False).alias("_c")), "col", "left").select(
         "row", "col", "val", F.col("_c").isNull().alias("rare")
     )
@@ -223,100 +180,42 @@ def approx_cosine_topk(
     return ranked.select(F.col("q").alias("row"), "rank", F.col("c").alias("neighbor"), "score")
 
 
-# --- clustered dot-product top-N ---------------------------------------------------------
-
-
-def _cluster(df: DataFrame, vec_col: str, k: int, seed: int = 42):
-    """MLlib k-means (``k`` at least 2; it may return fewer clusters on tiny inputs)."""
-    data = df.select("*", array_to_vector(F.col(vec_col)).alias("_v"))
-    model = KMeans(k=max(2, k), seed=seed, featuresCol="_v", predictionCol="cluster", maxIter=10).fit(data)
-    return model, model.transform(data).drop("_v")
-
-
-def _blocks_of_clusters(sizes: dict, n_clusters: int, max_block: int):
-    """Split every cluster into blocks of at most ``max_block`` rows: first block id and count per cluster."""
-    subs = {c: max(1, math.ceil(sizes.get(c, 0) / max_block)) for c in range(n_clusters)}
-    first, nxt = {}, 0
-    for c in range(n_clusters):
-        first[c] = nxt
-        nxt += subs[c]
-    return subs, first
-
-
-# --- inverted-file dot-product top-N ------------------------------------------------------
+# --- dot-product top-N from shared candidate lists ---------------------------------------
 
 
 def approx_dot_topn(
-    users: DataFrame, items: DataFrame, n: int, *, width: int, probes: int = 1, user_block: int = 4096,
-    max_block: int = 4096, cluster_size: int = 512, exact_below: int = EXACT_BELOW_ITEMS,
+    users: DataFrame, items: DataFrame, n: int, *, width: int, groups: int = 64, candidates: int = 200,
+    tile_users: int = 4096, fit_rows: int = 20_000, seed: int = 42,
 ) -> DataFrame:
-    """Top-``n`` items per user by dot product, searched cluster by cluster; scores are exact.
+    """Approximate top-``n`` items per user by dot product; scores are exact.
 
-    Items are clustered with k-means; per cluster the element-wise maximum and
-    minimum give an upper bound ``sum_j max(u_j * hi_j, u_j * lo_j)`` on any of
-    its items' scores.  Round one scores each user block against the ``probes``
-    clusters of highest bound of its users; round two only against the
-    remaining clusters whose bound reaches some user's current n-th best score.
-    Tiles are scored with the blocked NumPy kernel.  Below ``exact_below``
-    items scoring every item is cheaper than clustering, so the exact blocked
-    top-N is used instead.
+    The order of a user's items depends only on the direction of their vector.
+    K-means, fitted on about ``fit_rows`` users, puts users of similar direction
+    into ``groups``.  The mean direction of each group gets its ``candidates``
+    best items, and every user is scored against those of their group.  So
+    only the groups are scored against all items.  Returns ``(user, rank, item, score)``.
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
-    n_items = items.count()
-    n_users = users.count()
-    if n_items == 0 or n_users == 0:
+    vectors = users.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("vec"))
+    norm = l2_norm("vec")
+    unit = F.when(norm > 0, F.transform("vec", lambda x: x / norm)).otherwise(F.col("vec"))
+    vectors = vectors.withColumn("unit", array_to_vector(unit)).checkpoint()
+    n_users = vectors.count()
+    if n_users == 0 or items.isEmpty():
         return spark.createDataFrame([], "user long, rank int, item long, score double")
-    if n_items < exact_below:
-        return dot_topn(users, items, n, width=width)
-    # Clusters of about ``cluster_size`` items: big enough that a tile is a real
-    # matrix product, small enough that bounds can rule whole clusters out.
-    n_clusters = max(2, int(math.ceil(n_items / cluster_size)))
-    _, assigned = _cluster(items.select("id", F.col("features").cast("array<double>").alias("features")), "features", n_clusters)
-    assigned = assigned.checkpoint()
-    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-    subs, first = _blocks_of_clusters(sizes, n_clusters, max_block)
-    n_sub = F.create_map(*[x for c, s in subs.items() for x in (F.lit(c), F.lit(s))])
-    first_map = F.create_map(*[x for c, b in first.items() for x in (F.lit(c), F.lit(b))])
-    blocks_of = F.create_map(*[x for c in range(n_clusters) for x in
-                               (F.lit(c), F.array(*[F.lit(first[c] + i) for i in range(subs[c])]))])
-    f = F.col("features")
-    bounds = assigned.groupBy("cluster").agg(
-        F.array(*[F.max(f[j]) for j in range(width)]).alias("hi"),
-        F.array(*[F.min(f[j]) for j in range(width)]).alias("lo"),
-    )
-    cl = bounds.select(F.col("cluster").alias("id"), F.concat("hi", "lo").alias("features"))
-    nub = max(1, math.ceil(n_users / user_block))
-    u = users.select(
-        F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("vec"),
-        F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(nub)).cast("int").alias("ub"),
-    )
-    u_ext = u.select(
-        "id",
-        F.concat(F.transform("vec", lambda x: F.greatest(x, F.lit(0.0))), F.transform("vec", lambda x: F.least(x, F.lit(0.0)))).alias("features"),
-    )
-    ub_all = dot_topn(u_ext, cl, n_clusters, width=2 * width).select(
-        F.col("user").alias("id"), F.col("item").cast("int").alias("cluster"), F.col("score").alias("bound"), "rank"
-    ).checkpoint()
-    items_b = assigned.select(
-        F.col("id").cast("long").alias("id"), F.col("features").alias("vec"),
-        (first_map[F.col("cluster")] + F.pmod(F.xxhash64(F.col("id").cast("long")), n_sub[F.col("cluster")])).cast("int").alias("ib"),
-    )
-
-    def tiles_for(need: DataFrame) -> DataFrame:
-        pairs = need.join(u.select("id", "ub"), "id").select("ub", F.explode(blocks_of[F.col("cluster")]).alias("ib")).distinct()
-        us = u.join(pairs, "ub").select("ub", "ib", F.lit(0).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
-        its = items_b.join(pairs, "ib").select("ub", "ib", F.lit(1).alias("side"), "id", F.lit(None).cast("long").alias("item"), "vec")
-        return score_tiles(spread_tiles(us.unionByName(its), ["ub", "ib"], nub * sum(subs.values())), n, width)
-
-    r1 = tiles_for(ub_all.where(F.col("rank") <= probes).select("id", "cluster")).checkpoint()
-    r1_top = top_k_per_key(r1, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
-    kth = r1_top.groupBy("user").agg(F.count(F.lit(1)).alias("c"), F.min("score").alias("s")).select(
-        F.col("user").alias("id"), F.when(F.col("c") >= n, F.col("s")).alias("kth")
-    )
-    rest = ub_all.where(F.col("rank") > probes).join(kth, "id", "left").where(
-        F.col("kth").isNull() | (F.col("bound") >= F.col("kth") - 1e-6)
-    )
-    r2 = tiles_for(rest.select("id", "cluster"))
-    ranked = top_k_per_key(r1.unionByName(r2), ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
+    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(n_users)) < fit_rows)
+    model = KMeans(k=groups, seed=seed, featuresCol="unit", predictionCol="ub", maxIter=10).fit(sample)
+    centers = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.clusterCenters())], "id long, features array<double>")
+    lists = dot_topn(centers, items, candidates, width=width).select(F.col("user").cast("int").alias("ub"), F.col("item").alias("id"))
+    lists = lists.join(items.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("vec")), "id")
+
+    grouped = model.transform(vectors).select("ub", "id", "vec").checkpoint()
+    # A group is cut into slices of users, each with a copy of the group's candidates.
+    slices = grouped.groupBy("ub").agg(F.ceil(F.count(F.lit(1)) / tile_users).cast("int").alias("slices"))
+    askers = grouped.join(slices, "ub").select("ub", F.pmod(F.xxhash64("id"), "slices").cast("int").alias("ib"), F.lit(0).alias("side"), "id", "vec")
+    offers = lists.join(slices, "ub").select("ub", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("ib"), F.lit(1).alias("side"), "id", "vec")
+    tiles = askers.unionByName(offers).withColumn("item", F.lit(None).cast("long"))
+    scored = score_tiles(spread_tiles(tiles, ["ub", "ib"], groups + n_users // tile_users), n, width)
+    ranked = top_k_per_key(scored, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
     return ranked.select("user", "rank", "item", "score")

@@ -31,6 +31,13 @@ def model_width(*tables: DataFrame) -> int:
     return int(row[0]["w"]) if row else MODEL_WIDTH
 
 
+def table_width(table: DataFrame) -> int | None:
+    """The most common length of a table's non-empty vectors (the smaller on ties), or None if it has none."""
+    sizes = table.where(F.size("features") > 0).groupBy(F.size("features").alias("w")).count()
+    row = sizes.orderBy(F.col("count").desc(), "w").first()
+    return row["w"] if row else None
+
+
 def with_defect(df: DataFrame, width: int = MODEL_WIDTH) -> DataFrame:
     """Tag every row with the first defect that applies, or null when it is valid."""
     ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("n_id"))
@@ -141,7 +148,7 @@ VECTOR_COLUMN_NAMES = ("features", "factors", "vectors", "vector", "embedding",
 
 
 def normalize_factors(df: DataFrame, id_col: str | None = None, vector_col: str | None = None) -> DataFrame:
-    """Any factor-like table to ``(id int, features array<float>)``.
+    """Any factor-like table to ``(id bigint, features array<float>)``.
 
     The id column is the one named, else the first of ``ID_COLUMN_NAMES``
     present, else the first numeric column; the vector column likewise from
@@ -163,26 +170,27 @@ def normalize_factors(df: DataFrame, id_col: str | None = None, vector_col: str
     vec = F.col(vc)
     if isinstance(fields[vc], VectorUDT):
         vec = vector_to_array(vec, "float32")
-    return df.select(F.col(ic).try_cast("int").alias("id"), vec.cast("array<float>").alias("features"))
+    return df.select(F.col(ic).try_cast("bigint").alias("id"), vec.cast("array<float>").alias("features"))
 
 
-def check_factors(users: DataFrame, items: DataFrame, catalogue_rows: DataFrame) -> dict:
-    """Serving checks: one vector per id, one width throughout, equal rank on both sides, a catalogue.
+def release_checks(users: DataFrame, items: DataFrame, movies: DataFrame) -> DataFrame:
+    """Whether two exported factor tables may go live: one row per check (check_name, n_bad, passed).
 
-    Returns the problems found (an empty dict when the tables can be served)
-    together with both tables' shapes.
+    Every id needs one vector, all vectors of a table one length, both tables
+    the same length, and the catalogue a title.
     """
-    u = health_report(users, "user").collect()[0]
-    i = health_report(items, "item").collect()[0]
-    problems = {}
-    for r in (u, i):
-        if r["n_repeated_ids"]:
-            problems[f"{r['kind']}_repeated_ids"] = r["n_repeated_ids"]
-        if r["min_width"] != r["max_width"]:
-            problems[f"{r['kind']}_ragged"] = (r["min_width"], r["max_width"])
-    if u["max_width"] != i["max_width"] or u["min_width"] != i["min_width"]:
-        problems["rank_mismatch"] = (u["max_width"], i["max_width"])
-    if catalogue_rows.limit(1).count() == 0:
-        problems["empty_catalogue"] = True
-    shapes = {"user": (u["n_rows"], u["max_width"]), "item": (i["n_rows"], i["max_width"])}
-    return {"problems": problems, "shapes": shapes}
+    f = F.col("features")
+    found, widths = [], []
+    for kind, table in (("user", users), ("item", items)):
+        width = table_width(table)
+        per_id = table.groupBy("id").agg(
+            ((F.count(F.lit(1)) > 1) | (F.count_if(f.isNull()) > 0)).alias("bad"),
+            F.count_if(f.isNotNull() & (F.size(f) != F.lit(width or -1))).alias("off"),
+        )
+        n = per_id.agg(F.count_if("bad").alias("bad"), F.coalesce(F.sum("off"), F.lit(0)).alias("off")).first()
+        found += [(f"{kind}_vectors", n["bad"]), (f"{kind}_width", n["off"])]
+        widths.append(width)
+    found.append(("same_width", int(None in widths or widths[0] != widths[1])))
+    found.append(("catalogue", int(movies.where(F.col("title").isNotNull()).isEmpty())))
+    rows = [(name, n_bad, n_bad == 0) for name, n_bad in found]
+    return users.sparkSession.createDataFrame(rows, "check_name string, n_bad bigint, passed boolean")

@@ -78,6 +78,13 @@ RUNS_SCHEMA = T.StructType([
     T.StructField("saved_paths", SAVED_PATHS_TYPE),
 ])
 
+TAGS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("ts", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
@@ -85,6 +92,7 @@ TABLE_SCHEMAS = {
     "item_factors": FACTORS_SCHEMA,
     "topn_requests": REQUESTS_SCHEMA,
     "model_runs": RUNS_SCHEMA,
+    "tags": TAGS_SCHEMA,
 }
 
 
@@ -122,6 +130,10 @@ def read_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_runs")
 
 
+def read_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "tags")
+
+
 # CSV layout of the public MovieLens files; every field is read as text and
 # typed by the cleaning step, so a bad value becomes null instead of an error.
 _CSV_RATINGS = T.StructType([

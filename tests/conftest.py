@@ -53,7 +53,7 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ["ratings", "movies", "user_factors", "item_factors", "topn_requests", "model_runs"]
+TABLES = ["ratings", "movies", "user_factors", "item_factors", "topn_requests", "model_runs", "tags"]
 
 
 def duck(base_dir: str, sql: str):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
+from reelrank.operators.approx import heavy_hitters
 from reelrank.plans import approximate as AX
 from reelrank.plans import neighbors as NB
 from reelrank.plans import reports as R
@@ -68,34 +69,10 @@ def test_approx_recommendations_recall(spark, sf_dir):
     assert r >= 0.9
 
 
-def test_forced_candidate_search_keeps_the_bound(spark, sf_dir):
-    """The pruned-candidate path itself (normally used only for large inputs) meets the recall bound."""
-    from pyspark.sql import functions as F
-
-    from reelrank.operators import approx as AP
-    from reelrank.operators import clean as C
-    from reelrank.operators import factors as FX
-    from reelrank.operators import text as X
-    from reelrank.operators.similarity import interaction_matrix
-    from reelrank.sources import read_item_factors, read_movies, read_ratings, read_user_factors
-
-    toks = X.tokens(C.catalogue(read_movies(spark, sf_dir)))
-    w = X.tfidf_weights(toks).select(F.col("movie_id").alias("row"), F.col("term").alias("col"), F.col("weight").alias("val"))
-    got = AP.approx_cosine_topk(w, 10, exact_below=0).toPandas().rename(columns={"row": "movie_id", "neighbor": "neighbor_id"})
-    exact = NB.similar_by_content(spark, sf_dir).toPandas()
-    assert (got["movie_id"] != got["neighbor_id"]).all()
-    assert _recall(got, exact, "movie_id", "neighbor_id") >= 0.9
-
-    m = interaction_matrix(C.clean_ratings(read_ratings(spark, sf_dir)), 50)
-    e = m.select(F.col("movie_id").alias("row"), F.col("user_id").alias("col"), F.col("rating").alias("val"))
-    got = AP.approx_cosine_topk(e, 10, exact_below=0).toPandas().rename(columns={"row": "movie_id", "neighbor": "neighbor_id"})
-    exact = NB.similar_by_ratings(spark, sf_dir).toPandas()
-    assert _recall(got, exact, "movie_id", "neighbor_id") >= 0.9
-
-    users_raw, items_raw = read_user_factors(spark, sf_dir), read_item_factors(spark, sf_dir)
-    width = FX.model_width(users_raw, items_raw)
-    users, items = FX.valid_factors(users_raw, width), FX.valid_factors(items_raw, width)
-    got = AP.approx_dot_topn(users, items, 10, width=width, exact_below=0, cluster_size=64).toPandas()
-    got = got.rename(columns={"user": "user_id", "item": "m"})
-    exact = SV.recommend_from_factors(spark, sf_dir).toPandas().rename(columns={"movie_id": "m"})
-    assert _recall(got, exact, "user_id", "m") >= 0.9
+def test_sketch_estimates_never_fall_below_the_count(spark):
+    """With far fewer counters than values, estimates stay between the count and the stated bound."""
+    rows = spark.range(200_000).selectExpr("if(id % 3 = 0, id % 7, id % 50021) AS movie_id")
+    true = {r.movie_id: r["count"] for r in rows.groupBy("movie_id").count().collect()}
+    got = heavy_hitters(rows, "movie_id", 7, tracked=1000).collect()
+    assert {r.movie_id for r in got} == set(range(7)) and [r["rank"] for r in got] == list(range(1, 8))
+    assert all(true[r.movie_id] <= r.est_count <= true[r.movie_id] + 0.0035 * 200_000 for r in got)

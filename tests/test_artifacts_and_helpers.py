@@ -10,12 +10,11 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reelrank.functions import explode_genres
+from reelrank.functions import explode_genres, flatten_recommendations
 from reelrank.operators import als as M
 from reelrank.operators import clean as C
 from reelrank.operators import factors as FX
 from reelrank.operators import text as X
-from reelrank.operators.blocked import dot_topn
 from reelrank.plans import training as TR
 from reelrank.sources import artifacts as AR
 from reelrank.sources import read_movies, read_runs, read_user_factors, read_item_factors
@@ -60,12 +59,14 @@ def test_normalize_factors_finds_columns(spark):
         FX.normalize_factors(spark.createDataFrame([("x",)], "name string"))
 
 
-def test_check_factors_reports_mismatch(spark):
-    users = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0])], "id long, features array<float>")
+def test_release_checks_name_what_is_wrong(spark):
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, None), (3, []), (4, [1.0])], "id long, features array<float>")
     items = spark.createDataFrame([(1, [1.0, 2.0, 3.0])], "id long, features array<float>")
-    cat = spark.createDataFrame([], "movie_id int")
-    res = FX.check_factors(users, items, cat)
-    assert set(res["problems"]) == {"user_repeated_ids", "rank_mismatch", "empty_catalogue"}
+    movies = spark.createDataFrame([(1, None)], "movie_id long, title string")
+    found = {r.check_name: r.n_bad for r in FX.release_checks(users, items, movies).collect()}
+    assert found == {"user_vectors": 2, "user_width": 2, "item_vectors": 0, "item_width": 0, "same_width": 1, "catalogue": 1}
+    good = FX.release_checks(items, items, movies.select("movie_id", F.lit("A").alias("title")))
+    assert good.where("passed").count() == 6
 
 
 def test_labelling_helpers(spark):
@@ -94,16 +95,14 @@ def test_tfidf_pipeline_matches_long_form(spark, tiny_dir):
         assert np.allclose(dense, np.array(r["v"]), atol=1e-9)
 
 
-def test_als_recommendations_agree_with_factor_scoring(spark, tiny_dir):
+def test_als_recommendations_agree_with_mllib(spark, tiny_dir):
     train, _, _ = TR._split_parts(spark, tiny_dir)
     model = M.fit_als(train, 5, 0.1, 5)
     items = C.catalogue(read_movies(spark, tiny_dir))
     recs = M.recommend_for_users(model, items, n=5).toPandas()
-    users = model.userFactors.select("id", "features")
-    itf = model.itemFactors.select("id", "features")
-    mine = dot_topn(users, itf, 5, width=5).toPandas()
-    merged = recs.merge(mine, left_on=["user_id", "rank"], right_on=["user", "rank"])
-    assert len(merged) == len(recs)
+    theirs = flatten_recommendations(model.recommendForAllUsers(5)).toPandas()
+    merged = recs.merge(theirs, on=["user_id", "rank"])
+    assert len(merged) == len(recs) == len(theirs)
     assert np.allclose(merged["score_x"], merged["score_y"], atol=1e-4)
 
 
