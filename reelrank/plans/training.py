@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,8 +136,8 @@ FROM s, m WHERE split IN ('val', 'test') GROUP BY split, m.m
 """
 
 
-def _split_parts(spark: SparkSession, base_dir: str):
-    labelled = SP.hash_split(_loaded(spark, base_dir), TRAIN_RATIO, VAL_RATIO, SEED)
+def _split_parts(spark: SparkSession, base_dir: str, train: float = TRAIN_RATIO, val: float = VAL_RATIO, seed: int = SEED):
+    labelled = SP.hash_split(_loaded(spark, base_dir), train, val, seed)
     return (
         labelled.where(F.col("split") == "train"),
         labelled.where(F.col("split") == "val"),
@@ -303,81 +304,96 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _candidate_recorder(spark: SparkSession, root: str):
-    """Write each finished grid candidate as its own small JSON record under the run's folder."""
+def _candidate_recorder(spark: SparkSession, folder: str):
+    """Write each newly fitted grid candidate as its own small JSON record."""
 
     def record(result: dict) -> None:
-        row = tuple(result.get(f.name) for f in CANDIDATE_SCHEMA.fields)
-        spark.createDataFrame([row], CANDIDATE_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            f"{root}/grid/candidate={result['grid_index']:02d}"
-        )
+        if not result.get("reused"):
+            row = tuple(result.get(f.name) for f in CANDIDATE_SCHEMA.fields)
+            spark.createDataFrame([row], CANDIDATE_SCHEMA).coalesce(1).write.json(f"{folder}/fit={uuid.uuid4().hex}")
 
     return record
 
 
-def _finish_training(spark, base_dir, run_id, started, results, train, val, test, root, refit=True):
-    """Refit the winner, score test, build item features and persist everything of one run."""
+def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON records below a folder; none if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).json(path).select(schema.fieldNames())
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _record_run(spark: SparkSession, run: dict) -> None:
+    row = tuple(run.get(f.name) for f in RUNS_SCHEMA.fields)
+    write_run(spark.createDataFrame([row], RUNS_SCHEMA), f"{work_dir(spark)}/runs")
+
+
+def _new_run(**settings) -> dict:
+    """Record of a run that begins now, with the default settings where none are given."""
+    started = _now()
+    run = {
+        "run_id": "run-" + started.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8], "seed": SEED, "train_ratio": TRAIN_RATIO,
+        "val_ratio": VAL_RATIO, "refit": True, "num_features": X.DEFAULT_NUM_FEATURES,
+    }
+    return run | {k: v for k, v in settings.items() if k in run and v is not None} | {"started_at": started, "status": "running"}
+
+
+def _train(spark: SparkSession, base_dir: str, run: dict, done: dict) -> tuple[DataFrame, list[dict]]:
+    """Fit the candidates that aren't done, refit the winner, score test, build item features, persist the run."""
+    train, val, test = _split_parts(spark, base_dir, run["train_ratio"], run["val_ratio"], run["seed"])
+    _record_run(spark, run)
+    recorder = _candidate_recorder(spark, f"{work_dir(spark)}/candidates/{run['run_id']}")
+    results = M.tune(train, val, done=done, on_result=recorder, seed=run["seed"])
     best = M.select_best(results)
-    fit_rows = SP.combine(train, val) if refit else train
-    model = M.fit_als(fit_rows, best["rank"], best["reg_param"], best["max_iter"])
-    test_s = M.score_values(model, test)
+    fit_rows = SP.combine(train, val) if run["refit"] else train
+    model = M.fit_als(fit_rows, best["rank"], best["reg_param"], best["max_iter"], seed=run["seed"])
+    errors = M.score_values(model, test)
+    root = run_path(spark, f"training/{run['run_id']}")
     write_factors(model.userFactors, model.itemFactors, root)
     toks = X.tokens(C.catalogue(read_movies(spark, base_dir)))
-    write_item_features(X.hashed_tfidf(toks, X.DEFAULT_NUM_FEATURES), f"{root}/tfidf_features")
-    n_train, n_val, n_test = train.count(), val.count(), test.count()
-    record = {
-        "run_id": run_id, "started_at": started, "ended_at": _now(), "status": "ok", "seed": SEED,
-        "train_ratio": TRAIN_RATIO, "val_ratio": VAL_RATIO, "refit": refit, "num_features": X.DEFAULT_NUM_FEATURES,
-        "best_params": (best["rank"], best["reg_param"], best["max_iter"]),
-        "rmse_val_best": best["rmse_val"], "rmse_test": test_s["rmse"], "mae_test": test_s["mae"],
+    write_item_features(X.hashed_tfidf(toks, run["num_features"]), f"{root}/tfidf_features")
+    _record_run(spark, run | {
+        "ended_at": _now(), "status": "ok", "best_params": (best["rank"], best["reg_param"], best["max_iter"]),
+        "rmse_val_best": best["rmse_val"], "rmse_test": errors["rmse"], "mae_test": errors["mae"],
         "grid_results": [(r["rank"], r["reg_param"], r["max_iter"], r["rmse_val"], r["mae_val"]) for r in results],
         "saved_paths": (f"{root}/user_factors", f"{root}/item_factors", f"{root}/tfidf_features"),
-    }
-    rec = spark.createDataFrame([tuple(record[f.name] for f in RUNS_SCHEMA.fields)], RUNS_SCHEMA)
-    write_run(rec, f"{work_dir(spark)}/runs")
-    row = (best["rank"], best["reg_param"], best["max_iter"], best["rmse_val"], test_s["rmse"], test_s["mae"],
-           n_train, n_val, n_test)
-    return spark.createDataFrame([row], SUMMARY_SCHEMA)
+    })
+    row = (best["rank"], best["reg_param"], best["max_iter"], best["rmse_val"], errors["rmse"], errors["mae"],
+           train.count(), val.count(), test.count())
+    return spark.createDataFrame([row], SUMMARY_SCHEMA), results
 
 
 def train_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, hash-split, tune 18 candidates, refit the winner, test, build features, persist the run."""
-    started = _now()
-    run_id = "run-" + started.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    train, val, test = _split_parts(spark, base_dir)
-    root = run_path(spark, f"training/{run_id}")
-    results = M.tune(train, val, on_result=_candidate_recorder(spark, root))
-    return _finish_training(spark, base_dir, run_id, started, results, train, val, test, root)
+    return _train(spark, base_dir, _new_run(), {})[0]
 
 
 def resume_train_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finish the latest interrupted run: reuse its recorded candidates, fit the rest, refit and persist.
 
-    The run to resume is the latest record whose status is not ``ok``; its
-    recorded grid results with a finite RMSE are kept as they are and only the
-    missing candidates of the default grid are fitted.
+    Runs are looked up in the given records and in those of this work folder.
+    The latest one that never ended well is taken up with its own seed, split
+    ratios and refit flag; candidates with a finite error aren't fitted again.
+    Without such a run a new one is trained.
     """
-    runs = _unique_runs(spark, base_dir)
-    pending = runs.where(F.col("status") != "ok").orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).collect()
-    done = {}
-    run_id = "resumed-" + uuid.uuid4().hex[:8]
-    if pending:
-        run = pending[0]
-        run_id = run["run_id"]
-        for g in run["grid_results"] or []:
-            if g["rmse_val"] is not None and M._finite(g["rmse_val"]):
-                done[M.Params(g["rank"], g["reg_param"], g["max_iter"])] = {
-                    "rmse_val": g["rmse_val"], "mae_val": g["mae_val"], "n_scored": None, "n_dropped": None,
-                    "status": "ok",
-                }
-    started = _now()
-    train, val, test = _split_parts(spark, base_dir)
-    root = run_path(spark, f"training/{run_id}")
-    results = M.tune(train, val, done=done, on_result=_candidate_recorder(spark, root))
-    summary = _finish_training(spark, base_dir, run_id, started, results, train, val, test, root)
+    runs = _unique_runs(spark, base_dir).unionByName(_read_if_written(spark, f"{work_dir(spark)}/runs", RUNS_SCHEMA))
+    ended = runs.where(F.col("status") == "ok").select("run_id")
+    last = runs.join(ended, "run_id", "left_anti").orderBy(F.col("started_at").desc(), F.col("run_id").desc()).first()
+    run, known = _new_run(**(last.asDict() if last else {})), []
+    if last:
+        known = (last["grid_results"] or []) + _read_if_written(spark, f"{work_dir(spark)}/candidates/{run['run_id']}", CANDIDATE_SCHEMA).collect()
+    done = {
+        M.Params(g["rank"], g["reg_param"], g["max_iter"]): {
+            "rmse_val": g["rmse_val"], "mae_val": g["mae_val"], "n_scored": None, "n_dropped": None, "status": "ok",
+        }
+        for g in known if M._finite(g["rmse_val"])
+    }
+    summary, results = _train(spark, base_dir, run, done)
     n_reused = sum(1 for r in results if r.get("reused"))
     return summary.select(
-        F.lit(run_id).alias("run_id"), "*", F.lit(n_reused).cast("int").alias("n_reused"),
+        F.lit(run["run_id"]).alias("run_id"), "*", F.lit(n_reused).cast("int").alias("n_reused"),
         F.lit(len(results) - n_reused).cast("int").alias("n_fitted"),
     )
 
