@@ -161,9 +161,3 @@ def label_items(df: DataFrame, items: DataFrame, fallback: bool = False) -> Data
     if fallback:
         out = out.withColumn("title", F.coalesce("title", F.concat(F.lit("movieId="), F.col("movie_id").cast("string"))))
     return out
-
-
-def restrict_to_popular(ratings: DataFrame, min_ratings: int = 50) -> DataFrame:
-    """Ratings of movies with at least ``min_ratings`` rating rows (a semi join on the popular ids)."""
-    popular = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_ratings)
-    return ratings.join(popular.select("movie_id"), "movie_id", "left_semi")

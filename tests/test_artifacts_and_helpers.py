@@ -78,6 +78,9 @@ def test_labelling_helpers(spark):
     assert sorted(r.genre for r in explode_genres(items).collect()) == ["Comedy", "Drama"]
     rows = spark.createDataFrame([(1, float("nan")), (None, 1.0), (2, 2.0)], "a int, b double")
     assert [r.a for r in C.drop_incomplete(rows).collect()] == [2]
+    keys = spark.createDataFrame([(3,), (3,), (9,)], "id int")
+    assert [r.movie_id for r in C.select_keys(df, "movie_id", keys).collect()] == [3]
+    assert [r.movie_id for r in C.select_keys(df, "movie_id", [1, 9]).collect()] == [1]
 
 
 def test_tfidf_pipeline_matches_long_form(spark, tiny_dir):
