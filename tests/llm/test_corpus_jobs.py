@@ -94,6 +94,19 @@ def test_repeated_passages_go_from_all_but_the_first(docs, rows):
     assert out[48].text is None and out[49].text == "" and out[43].n_removed > 0 and out[0].text == rows[0][1]
 
 
+def test_repeated_passages_need_no_whole_sentences(spark):
+    # Made-up words without a full stop, so that every text is a single sentence.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklm", k=7)) for _ in range(1000)]
+    shared, own = words[:50], [words[100 * k : 100 * k + 37 + k] for k in range(1, 9)]
+    texts = [" ".join(words[:90])] + [" ".join(w + shared + w[::-1]) for w in own] + [" ".join(words[:90])]
+    out = [r.text.split() for r in sentence_spans.remove_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()]
+    assert out[0] == words[:90] and out[-1] == []
+    for w, kept in zip(own, out[1:-1]):
+        left = kept[len(w) : -len(w)]
+        assert kept[: len(w)] == w and kept[-len(w) :] == w[::-1] and len(left) <= 30
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark, docs, rows):
     words = WORD.findall(rows[10][1] + " " + rows[11][1])
     items = [(1, " ".join(words[5:25])), (2, " ".join(words[3:50]).upper()), (3, "not in any text at all, as far as anyone knows"), (4, None), (5, "")]
