@@ -1,9 +1,9 @@
 """Benchmark decontamination: documents that hold a benchmark item.
 
-Texts are read in windows about as long as an item, and every window has a
-64-bit SimHash of its words.  An item has the fingerprints of its windows at
-every offset, so an item that stands in a text always shares a whole window
-with it.  Fingerprints are looked up by blocks of their bits: two that differ
+Texts are read in windows no longer than the longest stretch that a match must
+leave unchanged, and every window has a 64-bit SimHash of its words.  An item
+has the fingerprints of its windows at every offset, so an item that stands in
+a text, even with some words changed, always shares a whole window with it.  Fingerprints are looked up by blocks of their bits: two that differ
 in few enough bits must agree in one block but for a single bit, so no
 fingerprint within the radius is missed.  What is found is then compared
 exactly, by the weighted word shingles of the item and the text around it.
@@ -26,16 +26,36 @@ RADIUS = 5
 # First bit and width of each block.  One of three blocks holds at most a third of the differing bits.
 BLOCKS = [(0, 21), (21, 21), (42, 22)]
 STEP = 4
+SHINGLE_WORDS = 5
 # Items searched for at a time; larger benchmarks take several passes.
 PASS_ITEMS = 20_000
 
 
-def window_words(n_words: int) -> tuple[int, int]:
-    """Length and step of the windows that find an item of so many words."""
+def losable_shingles(n_words: int, threshold: float) -> int:
+    """How many shingles an item of so many words can lose and still match."""
+    return int((1 - threshold) * max(1, n_words - SHINGLE_WORDS + 1) + 1e-9)
+
+
+def unchanged_words(n_words: int, threshold: float) -> int:
+    """Length of the longest stretch that every match of an item of so many words has unchanged.
+
+    A change inside an item costs it all shingles across that place, so the lost
+    ones bound the number of stretches that the kept ones lie in.
+    """
+    lost = losable_shingles(n_words, threshold)
+    if not lost:
+        return n_words
+    kept, stretches = n_words - SHINGLE_WORDS + 1 - lost, lost // (SHINGLE_WORDS - 1) + 1
+    return -(-kept // stretches) + SHINGLE_WORDS - 1
+
+
+def window_words(n_words: int, threshold: float) -> tuple[int, int]:
+    """Length and step of the windows that find an item of so many words, changed as far as a match may be."""
+    whole = unchanged_words(n_words, threshold)
     for width in (64, 32, 16, 8):
-        if n_words >= width + STEP - 1:
+        if whole >= width + STEP - 1:
             return width, STEP
-    return n_words, 1
+    return min(whole, 8), 1
 
 
 def votes(words: np.ndarray, step: int) -> np.ndarray:
@@ -68,16 +88,17 @@ class Item:
 class ItemIndex:
     """Fingerprints of a bounded number of items, by window length and by bit block."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], threshold: float):
+        self.threshold = threshold
         block = TextBlock(pa.array(texts, pa.string()), fold_case=True)
         edge = np.searchsorted(block.words.doc, np.arange(len(ids) + 1))
-        at, value = shingles(block.words, 5)
+        at, value = shingles(block.words, SHINGLE_WORDS)
         cut = np.searchsorted(block.words.doc[at], np.arange(len(ids) + 1))
         self.items = [Item(i, int(edge[k + 1] - edge[k]), Counter(value[cut[k] : cut[k + 1]].tolist())) for k, i in enumerate(ids)]
         prints: dict[tuple[int, int], list[tuple[np.ndarray, int]]] = {}
         for k, item in enumerate(self.items):
             if item.n_words:
-                width, step = window_words(item.n_words)
+                width, step = window_words(item.n_words, threshold)
                 prints.setdefault((width, step), []).append((fingerprints(votes(block.words.hash[edge[k] : edge[k + 1]], 1), width, 1), k))
         self.prints = {size: (np.concatenate([p for p, _ in found]), np.repeat([k for _, k in found], [len(p) for p, _ in found])) for size, found in prints.items()}
         self.tables = {size: [self._table(p, *bits) for bits in BLOCKS] for size, (p, _) in self.prints.items()}
@@ -106,24 +127,24 @@ class ItemIndex:
             found.append(np.stack([window[close] * size[1], owner[print_[close]]]))
         return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
-    def search(self, texts: pa.Array, threshold: float) -> list[tuple[int, int, float]]:
+    def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """Row, item id and similarity of every item that a text holds."""
         block = TextBlock(texts, fold_case=True)
         words = block.words
-        at, value = shingles(words, 5)
+        at, value = shingles(words, SHINGLE_WORDS)
         best: dict[tuple[int, int], float] = {}
         totals = {step: votes(words.hash, step) for step in {step for _, step in self.prints}}
         for size in self.prints:
             for first, k in zip(*(x.tolist() for x in self.candidates(totals[size[1]], size))):
                 item = self.items[k]
                 row = int(words.doc[min(first + size[0] // 2, len(words.doc) - 1)])
-                # The item may begin as far before the window, or end as far behind it, as it is longer.
-                spare = item.n_words - size[0] + size[1]
+                # The item may begin as far before the window, or end as far behind it, as it is longer, words put into it included.
+                spare = item.n_words - size[0] + size[1] + losable_shingles(item.n_words, self.threshold) // (SHINGLE_WORDS - 1)
                 low, high = np.searchsorted(at, [first - spare, first + size[0] + spare])
                 near = value[low:high][words.doc[at[low:high]] == row]
                 held = Counter(near.tolist())
                 share = sum(min(c, held[s]) for s, c in item.weights.items()) / item.weights.total()
-                if share >= threshold:
+                if share >= self.threshold:
                     best[row, item.id] = max(share, best.get((row, item.id), 0.0))
         return [(row, item, share) for (row, item), share in best.items()]
 
@@ -147,9 +168,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
         source = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
 
         def run(batches: Iterable[pa.RecordBatch], source=source) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(*source.value)
+            index = ItemIndex(*source.value, threshold)
             for part in text_blocks(batches, "text"):
-                found = index.search(part.column("text"), threshold)
+                found = index.search(part.column("text"))
                 row, item, share = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64())], ["doc_id", "item_id", "similarity"]

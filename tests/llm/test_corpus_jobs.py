@@ -116,6 +116,26 @@ def test_leaks_are_found_whole_and_nearly_whole(spark, docs, rows):
     assert {d for d, _ in found} <= {900, 10, 11}
 
 
+def test_leaks_with_changed_words_match_brute_force(spark):
+    # Made-up items, copied into made-up texts with a few words replaced, put in or left out.
+    rng = random.Random(3)
+    new = lambda n: ["".join(rng.choices("abcdefghijklm", k=7)) for _ in range(n)]
+    grams = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    items, texts, expected = [], [], set()
+    for k in range(1500):
+        item = new(rng.randint(6, 120))
+        copy = list(item)
+        for _ in range(rng.randint(0, 1 + len(item) // 25)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 1)] = new(rng.randint(0, 1))
+        if len(grams(item) & grams(copy)) / len(grams(item)) >= 0.8:
+            expected.add((k, k))
+        items.append((k, " ".join(item)))
+        texts.append((k, " ".join(new(rng.randint(0, 40)) + copy + new(rng.randint(0, 40)))))
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_mix_meets_targets(docs, rows):
     out = fair_mixing.mix_sources(docs).collect()
     size = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}
