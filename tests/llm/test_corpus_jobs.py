@@ -149,6 +149,15 @@ def test_mix_meets_targets(docs, rows):
     assert sorted(map(tuple, out)) == sorted(map(tuple, fair_mixing.mix_sources(docs).collect()))
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    texts = [(None if i % 2 else i, f"w{i} " * (i + 1), "ab"[i % 3 == 0]) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, source string")
+    taken = Counter(r.text for r in fair_mixing.mixed_documents(docs).collect())
+    due = {(r.source_size, r.target) for r in fair_mixing.mix_sources(docs).collect()}
+    assert any(taken[text] for i, text, _ in texts if i is None)
+    assert abs(sum(len(t.split()) * n for t, n in taken.items()) - sum(target for _, target in due)) <= 2 * 60
+
+
 def test_licences(spark):
     mit = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 100)
     texts = ["Released under the MIT License.", f"Some code. {mit}. More words follow here.", "a permissive licence of our own", None, "", "So it ends. All rights reserved. Bye now."]
