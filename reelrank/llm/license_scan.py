@@ -78,7 +78,9 @@ def window_bands(shingles: Column, width: int, step: int, bands: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(shingles) - width + 1, F.lit(1)), F.lit(step))
 
     def band(k: int) -> Column:
-        flipped = F.transform(shingles, lambda s: s.bitwiseXOR(F.lit((k * 0x9E3779B97F4A7C15) % (1 << 63))))
+        # As a signed number, so that the sign, which decides the order first, is flipped as well.
+        bits = (k * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63)
+        flipped = F.transform(shingles, lambda s: s.bitwiseXOR(F.lit(bits).cast("bigint")))
         return with_value(flipped, lambda f: F.transform(starts, lambda i: F.array_min(F.slice(f, i, width)).bitwiseXOR(F.lit(k))))
 
     return F.concat(*(band(k) for k in range(bands)))

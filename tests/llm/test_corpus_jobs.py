@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import benchmark_leaks, fair_mixing, language_codes, license_scan, line_crf, ngram_join, page_text, repeated_bytes, rule_lists, sentence_spans
 
@@ -158,6 +159,17 @@ def test_mix_takes_documents_without_an_id(spark):
     assert abs(sum(len(t.split()) * n for t, n in taken.items()) - sum(target for _, target in due)) <= 2 * 60
 
 
+def test_windows_of_equal_shingles_share_a_band(spark):
+    rng = random.Random(2)
+    draw = lambda n: [rng.randrange(-(2**63), 2**63) for _ in range(n)]
+    pairs = [(same + draw(3), same + draw(3)) for same in (draw(5) for _ in range(4000))]
+    bands = license_scan.bands_for(0.5, 0.99)
+    a, b = (license_scan.window_bands(F.col(c), 8, 8, bands) for c in "ab")
+    # Five of eleven shingles in common.
+    share = spark.createDataFrame(pairs, "a array<bigint>, b array<bigint>").select(F.avg(F.arrays_overlap(a, b).cast("int"))).first()[0]
+    assert share > 1 - (6 / 11) ** bands - 0.015
+
+
 def test_licences(spark):
     mit = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 100)
     texts = ["Released under the MIT License.", f"Some code. {mit}. More words follow here.", "a permissive licence of our own", None, "", "So it ends. All rights reserved. Bye now."]
