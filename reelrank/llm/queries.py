@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import benchmark_leaks, fair_mixing, language_codes, license_scan, line_crf, ngram_join, page_text, repeated_bytes, rule_lists, sentence_spans
+from . import benchmark_leaks, boilerplate_lines, collocations, fair_mixing, language_codes, license_scan, line_crf, ngram_join, page_text, repeated_bytes, rule_lists, sentence_spans
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,14 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document is left without the long strings that occur twice."""
     return repeated_bytes.remove_repeated_bytes(read(spark, sf_dir, "documents"), length=400)
+
+
+def drop_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines every document loses because other documents have them too, and a digest of the rest."""
+    cut = boilerplate_lines.drop_common_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words meet more often than chance would have it."""
+    return collocations.collocations(read(spark, sf_dir, "documents"))

@@ -114,7 +114,7 @@ class TextBlock:
         np.cumsum(flags, out=total[1:])
         return total[end] - total[start]
 
-    def _spans(self, inside: np.ndarray) -> Spans:
+    def runs(self, inside: np.ndarray) -> Spans:
         """Longest runs of true bytes that stay within one text."""
         filled = self.offsets[:-1][np.diff(self.offsets) > 0]
         first, last = inside.copy(), inside.copy()
@@ -132,7 +132,7 @@ class TextBlock:
     @cached_property
     def words(self) -> Spans:
         """Runs of characters other than ASCII white space."""
-        return self._spans(~SEPARATOR[self.data])
+        return self.runs(~SEPARATOR[self.data])
 
     @cached_property
     def lines(self) -> Spans:
