@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from ..session import run_path
 from ..sources.sinks import write_table
-from .text import BLOCK_BYTES, TextBlock, byte_set, mix
+from .text import BLOCK_BYTES, TextBlock, byte_set, mix, text_blocks
 
 # What parts a text into pieces, which phrases don't cross, and a piece into words.
 PIECE_ENDS = byte_set(".,;:!?\n\x0b\x0c\r")
 WORD_ENDS = PIECE_ENDS | byte_set(" \t")
 # Windows that a task adds up before it passes them on, and the size of the pair bitmap: 16 MB.
-HELD_WINDOWS = 1 << 21
+HELD_WINDOWS = 1 << 20
+BATCH_ROWS = 1 << 16
 PAIR_BITS = 27
 LONGEST = 5
 
@@ -36,31 +37,23 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[TextBlock, np.ndarray, list[str]]]:
-    """Texts with the number of each one's language and the names of these; long texts come in several parts.
+    """Texts with the number of each one's language and the names of these; a long text comes in several parts.
 
     A part ends behind a piece, so no phrase is cut.
     """
-    for batch in batches:
-        langs = pc.fill_null(batch.column("lang"), "und").dictionary_encode()
-        names, number = langs.dictionary.to_pylist(), langs.indices.to_numpy()
-        texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
-        part, owner, size = [], [], 0
-        for text, k in zip(texts, number):
-            view = memoryview(text.as_buffer())
-            while len(view):
-                end = len(view)
-                if end > BLOCK_BYTES:
-                    # Look further and further back and ahead until a piece ends.
-                    end = _piece_end(view, BLOCK_BYTES)
-                part.append(view[:end])
-                owner.append(k)
-                size += end
-                view = view[end:]
-                if size >= BLOCK_BYTES:
-                    yield _block(part), np.array(owner), names
-                    part, owner, size = [], [], 0
-        if part:
-            yield _block(part), np.array(owner), names
+    for part in text_blocks(batches, "text"):
+        langs = pc.fill_null(part.column("lang"), "und").dictionary_encode()
+        names, owner = langs.dictionary.to_pylist(), langs.indices.to_numpy()
+        texts = part.column("text")
+        if len(texts) > 1 or not texts[0].is_valid:
+            yield TextBlock(texts, fold_case=True), owner, names
+            continue
+        left = memoryview(texts[0].as_buffer())
+        while len(left):
+            end = len(left) if len(left) <= 2 * BLOCK_BYTES else _piece_end(left, BLOCK_BYTES)
+            offsets = pa.py_buffer(np.array([0, end], np.int64))
+            yield TextBlock(pa.LargeStringArray.from_buffers(1, offsets, pa.py_buffer(left[:end])), fold_case=True), owner, names
+            left = left[end:]
 
 
 def _piece_end(view: memoryview, limit: int) -> int:
@@ -75,12 +68,6 @@ def _piece_end(view: memoryview, limit: int) -> int:
     return len(view)
 
 
-def _block(parts: list[memoryview]) -> TextBlock:
-    offsets = np.cumsum([0, *map(len, parts)])
-    column = pa.LargeStringArray.from_buffers(len(parts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(b"".join(parts)))
-    return TextBlock(column, fold_case=True)
-
-
 def _words(block: TextBlock, owner: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of every word: an id that its language shares in, its first and last byte, and whether the next word is in its piece."""
     words = block.runs(~WORD_ENDS[block.data])
@@ -116,6 +103,13 @@ def _longs(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
     return pa.array(values.view(np.int64), pa.int64(), mask=missing)
 
 
+def _in_batches(columns: list[pa.Array], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns as batches of bounded size."""
+    whole = pa.RecordBatch.from_arrays(columns, names)
+    for at in range(0, whole.num_rows, BATCH_ROWS):
+        yield whole.slice(at, BATCH_ROWS)
+
+
 def word_and_pair_counts(docs: DataFrame) -> DataFrame:
     """Counts of words and of pairs of neighbouring words, added up within each task only.
 
@@ -130,11 +124,11 @@ def word_and_pair_counts(docs: DataFrame) -> DataFrame:
             first, second = (np.concatenate(c) for c in zip(*pairs))
             at, n = _added_up([first, second])
             none = pa.nulls(len(at), pa.string())
-            yield pa.RecordBatch.from_arrays([_longs(first[at]), _longs(second[at]), pa.array(n), none, none], ["w1", "w2", "n", "lang", "word"])
+            yield from _in_batches([_longs(first[at]), _longs(second[at]), pa.array(n), none, none], ["w1", "w2", "n", "lang", "word"])
             ids, n = (np.concatenate([s[k] for s in seen]) for k in (0, 1))
             at, n = _added_up([ids], n)
             lang, word = (pa.concat_arrays([s[k] for s in seen]).take(pa.array(at)) for k in (2, 3))
-            yield pa.RecordBatch.from_arrays([_longs(ids[at]), pa.nulls(len(at), pa.int64()), pa.array(n), lang, word], ["w1", "w2", "n", "lang", "word"])
+            yield from _in_batches([_longs(ids[at]), pa.nulls(len(at), pa.int64()), pa.array(n), lang, word], ["w1", "w2", "n", "lang", "word"])
 
         for block, owner, names in _blocks(batches):
             ids, start, end, joined = _words(block, owner, names)
@@ -179,12 +173,12 @@ def long_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, kept, held = shared.value, [], 0
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             columns = [np.concatenate(c) for c in zip(*kept)]
             size = columns.pop()
             at, n = _added_up([*columns, size.astype(np.uint64)])
             words = [_longs(c[at], size[at] <= k) for k, c in enumerate(columns)]
-            return pa.RecordBatch.from_arrays([*words, pa.array(n)], [*(f"w{k + 1}" for k in range(LONGEST)), "n"])
+            yield from _in_batches([*words, pa.array(n)], [*(f"w{k + 1}" for k in range(LONGEST)), "n"])
 
         for block, owner, names in _blocks(batches):
             ids, _, _, joined = _words(block, owner, names)
@@ -200,10 +194,10 @@ def long_windows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             kept.append((*(np.where(size[at] > k, ahead[at + k], np.uint64(0)) for k in range(LONGEST)), size[at]))
             held += len(at)
             if held >= HELD_WINDOWS:
-                yield flush()
+                yield from flush()
                 kept, held = [], 0
         if held:
-            yield flush()
+            yield from flush()
 
     return docs.select("lang", "text").mapInArrow(run, ", ".join(f"w{k + 1} bigint" for k in range(LONGEST)) + ", n bigint")
 
