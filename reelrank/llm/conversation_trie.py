@@ -89,7 +89,8 @@ class DoubleArray:
         self.base = np.zeros(slots, np.int64)
         self.check = np.full(slots, -1, np.int64)
         self.check[0] = 0
-        self.free = 1
+        # No slot before the first is free, none from the second on is taken.
+        self.free = self.end = 1
 
     def _grow(self, slots: int) -> None:
         if slots > len(self.check):
@@ -112,20 +113,31 @@ class DoubleArray:
         self.check[slots] = parent[single]
         if len(slots):
             self.free = int(slots[-1]) + 1
+            self.end = max(self.end, self.free)
+
+    def _free_slots(self, tries: int) -> np.ndarray:
+        """The next few free slots; full ones before them are never looked at again."""
+        while True:
+            self._grow(self.free + 16 * tries)
+            found = np.flatnonzero(self.check[self.free : self.free + 16 * tries] < 0)
+            if len(found):
+                found = self.free + found[:tries]
+                self.free = int(found[0])
+                return found
+            self.free += 16 * tries
 
     def _place(self, parent: int, turns: np.ndarray, tries: int = 16) -> None:
-        lowest, spread = int(turns.min()), int(turns.max() - turns.min())
-        self._grow(self.free + spread + 2)
-        ahead = self.free + np.flatnonzero(self.check[self.free : self.free + 4 * tries] < 0)[:tries]
-        for slot in ahead.tolist():
-            self._grow(slot + spread + 1)
+        lowest, highest = int(turns.min()), int(turns.max())
+        for slot in self._free_slots(tries).tolist():
+            self._grow(slot + highest - lowest + 1)
             if (self.check[slot - lowest + turns] < 0).all():
                 break
         else:
-            slot = int(np.flatnonzero(self.check >= 0)[-1]) + 1
-            self._grow(slot + spread + 1)
+            slot = self.end
+            self._grow(slot + highest - lowest + 1)
         self.base[parent] = slot - lowest
         self.check[slot - lowest + turns] = parent
+        self.end = max(self.end, slot + highest - lowest + 1)
 
     def step(self, node: np.ndarray, turn: np.ndarray) -> np.ndarray:
         """Where the turn leads from each node."""
