@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Returns doc_id, size, source_size, target, taken (words taken, repeats
     counted), ``finish``, the virtual finish time of its first pass, and
     content_key, which stands in for a null doc_id.  Null
-    and empty texts have size 0 and are never taken; repeated rows queue one after another;
+    and empty texts have size 0 and are never taken, and a source of such texts alone has no finish times; repeated rows queue one after another;
     an empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     end = F.col("start") + F.col("sent")
     # A document is in if the better part of it ends in time, which keeps a source's sum nearest its target.
     times = sum((((end - F.col("size") / 2 + k * F.col("source_size")) <= F.col("target")).cast("long") for k in range(passes)), F.lit(0))
-    return sent.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), (end / F.col("target")).alias("finish"), "content_key")
+    return sent.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), F.try_divide(end, F.col("target")).alias("finish"), "content_key")
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -97,6 +97,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     plan = mix_sources(docs, **settings).where("taken > 0").dropDuplicates(["doc_id", "content_key"])
     again = F.explode(F.sequence(F.lit(0), (F.col("taken") / F.col("size")).cast("int") - 1))
     plan = plan.select(F.col("doc_id").alias("of"), F.col("content_key").alias("of_content"), "source_size", "target", "finish", again.alias("repeat"))
-    plan = plan.select("of", "of_content", "repeat", (F.col("finish") + F.col("repeat") * F.col("source_size") / F.col("target")).alias("finish"))
+    plan = plan.select("of", "of_content", "repeat", (F.col("finish") + F.try_divide(F.col("repeat") * F.col("source_size"), F.col("target"))).alias("finish"))
     taken = docs.join(plan, docs["doc_id"].eqNullSafe(plan["of"]) & content_key(docs).eqNullSafe(plan["of_content"])).select(*(docs[c] for c in docs.columns if c not in ("repeat", "finish")), "repeat", "finish")
     return taken.repartitionByRange("finish").sortWithinPartitions("finish")

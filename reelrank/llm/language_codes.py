@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import bounded_sample, held_out
+from .sampling import bounded_sample_of_each, held_out
 from .text import LOWER, TextBlock, text_blocks
 
 BUCKETS = 1 << 15
@@ -28,13 +28,20 @@ _NOT_LETTER = ~LOWER & (np.arange(256) < 128)
 
 
 def _grams(block: TextBlock) -> np.ndarray:
-    """Bucket of the three-byte gram that starts at each byte; bytes other than letters count as one space."""
+    """Bucket of the three-byte gram that starts at each byte.
+
+    Bytes other than letters count as one space, and so does what follows the end of a text.
+    """
     data = np.where(_NOT_LETTER[block.data], np.uint8(32), block.data)
     # Upper-case Latin-1 letters in UTF-8 are C3 80 to C3 9E; 32 more gives the lower-case letter.
     latin = np.flatnonzero(data[:-1] == 0xC3) + 1
     data[latin[data[latin] < 0x9F]] += 32
     wide = np.concatenate([data, [32, 32]]).astype(np.uint32)
-    return ((wide[:-2] * np.uint32(0x9E3779B1) + wide[1:-1] * np.uint32(0x85EBCA6B) + wide[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(17)).astype(np.int32)
+    second, third = wide[1:-1].copy(), wide[2:].copy()
+    size = np.diff(block.offsets)
+    ends = block.offsets[1:]
+    second[ends[size > 0] - 1] = third[ends[size > 0] - 1] = third[ends[size > 1] - 2] = 32
+    return ((wide[:-2] * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA6B) + third * np.uint32(0xC2B2AE35)) >> np.uint32(17)).astype(np.int32)
 
 
 def codewords(n: int, seed: int = 1) -> np.ndarray:
@@ -91,8 +98,8 @@ class LanguageCodes:
         return names, np.where(lettered, ranked[:, -1], 0.0), lettered & (gap < min_gap)
 
 
-def fit_languages(docs: DataFrame, sample_rows: int = 20_000) -> LanguageCodes:
-    """Learn from about ``sample_rows`` texts at most that name their language and aren't held out."""
+def fit_languages(docs: DataFrame, sample_rows: int = 10_000) -> LanguageCodes:
+    """Learn from about ``sample_rows`` texts of each language at most that name it and aren't held out."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -106,7 +113,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = 20_000) -> LanguageCodes:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(counts[used])], ["lang", "gram", "n"])
 
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
-    grams = bounded_sample(known, "doc_id", sample_rows).select("lang", "text").mapInArrow(count, "lang string, gram int, n bigint")
+    grams = bounded_sample_of_each(known, "lang", "doc_id", sample_rows).select("lang", "text").mapInArrow(count, "lang string, gram int, n bigint")
     # At most one row for each language and bucket.
     rows = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())

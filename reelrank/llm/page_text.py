@@ -128,26 +128,29 @@ def block_hashes(html: str) -> set[tuple[int, int]]:
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """Text of the page's articles, or of its main part or body if it marks none."""
+    """Text of the page's articles, or of its main parts or body if it marks none."""
     root = parse(html)
-    kept: dict[str, list[Element]] = {"article": [], "main": []}
-
-    def find(e: Element) -> None:
-        for part in e.parts:
-            if isinstance(part, Element) and not part.is_furniture():
-                if part.name in kept:
-                    kept[part.name].append(part)
-                if part.name != "article":
-                    find(part)
-
-    find(root)
+    # A form around most of the page is its frame, not something to fill in.
+    dropped = lambda e: e.is_furniture() and not (e.name == "form" and 2 * (e.end - e.start) > len(html))
+    articles: list[Element] = []
+    mains: list[Element] = []
+    queue = [(root, False)]
+    while queue:
+        e, in_main = queue.pop()
+        if e.name == "article":
+            articles.append(e)
+            continue
+        if e.name == "main" and not in_main:
+            mains.append(e)
+        inside = in_main or e.name == "main"
+        queue += [(part, inside) for part in reversed(e.parts) if isinstance(part, Element) and not dropped(part)]
     out: list[str] = []
-    stack: list[Element | str] = list(reversed(kept["article"] or kept["main"][:1] or [root]))
+    stack: list[Element | str] = list(reversed(articles or mains or [root]))
     while stack:
         e = stack.pop()
         if isinstance(e, str):
             out.append(e)
-        elif not e.is_furniture() and not (template and e.name not in INLINE and subtree_hash(html, e) in template):
+        elif not dropped(e) and not (template and e.name not in INLINE and subtree_hash(html, e) in template):
             edge = [] if e.name in INLINE else [" "]
             stack += edge + e.parts[::-1] + edge
     return " ".join(unescape("".join(out)).split())

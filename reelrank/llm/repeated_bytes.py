@@ -34,6 +34,9 @@ from ..session import run_path
 from ..sources.sinks import write_table
 from .text import TextBlock, mix, text_blocks
 
+# Text in a bucket at most, as one task reads a whole bucket.
+BUCKET_BYTES = 128 << 20
+
 _PLACE = np.uint64((1 << 31) - 1)
 
 
@@ -132,14 +135,16 @@ def _edges_open(cells: Cells, found: np.ndarray, recurs: np.ndarray, length: int
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, width: int = 42) -> DataFrame:
     """Every document without the bytes covered by a string of ``length`` bytes that starts anywhere else too.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (runs removed) and kept_sha256
-    (of the remaining bytes).  Null texts count as empty, shorter texts lose nothing, every row counts as
+    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 (of
+    the remaining bytes) and text, which is what remains without characters
+    that a cut has split.  Null texts count as empty, shorter texts lose nothing, every row counts as
     a document of its own, an empty table gives an empty result, and other columns are ignored.
     """
     spark = docs.sparkSession
     save = lambda df, name: write_table(df, run_path(spark, name))
     # Bucketed once, so that later steps bring their hashes to the texts without moving any text.
-    table, buckets = f"bytes_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, size = f"bytes_{uuid.uuid4().hex}", docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("of"), "text").repartition(buckets, "of")
     keyed.write.bucketBy(buckets, "of").option("path", run_path(spark, "bytes_texts")).option("compression", "zstd").saveAsTable(table)
     every = spark.table(table)
@@ -203,14 +208,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 64, wi
             opens[1:] &= ~gone[:-1]
             filled = block.offsets[:-1][np.diff(block.offsets) > 0]
             opens[filled] = gone[filled]
-            kept = [hashlib.sha256(block.data[a:b][~gone[a:b]]).hexdigest() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+            kept = [block.data[a:b][~gone[a:b]].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+            digests, rest = [hashlib.sha256(k).hexdigest() for k in kept], [k.decode("utf-8", "ignore") for k in kept]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(block.offsets)), pa.array(block.per_row(gone)), pa.array(block.per_row(opens)), pa.array(kept)],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
+                [part.column("doc_id"), pa.array(np.diff(block.offsets)), pa.array(block.per_row(gone)), pa.array(block.per_row(opens)), pa.array(digests, pa.string()), pa.array(rest, pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = every.join(known, "of", "left").select("doc_id", "text", "values", "edges", "wanted")
-    result = save(known.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"), "bytes_result")
+    result = save(known.mapInArrow(cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string"), "bytes_result")
     spark.sql(f"DROP TABLE {table}")
     return result

@@ -20,6 +20,14 @@ def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(grain)) < int(grain * bound / total))
 
 
+def bounded_sample_of_each(rows: DataFrame, group: str, key: str, bound: int) -> DataFrame:
+    """The same for each value of ``group`` on its own, so that rare ones keep all their rows."""
+    total = rows.groupBy(F.col(group).alias("of_group")).agg(F.count("*").alias("in_group"))
+    grain = 1 << 30
+    chosen = F.pmod(F.xxhash64(F.col(key)), F.lit(grain)) < grain * (bound / F.col("in_group"))
+    return rows.join(total, F.col(group) == F.col("of_group")).where(chosen).drop("of_group", "in_group")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: int) -> DataFrame:
     """Texts of a bounded sample of labelled documents outside the held-out quarter: text, label.
 

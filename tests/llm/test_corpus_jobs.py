@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +206,38 @@ def test_empty_tables(spark, docs):
     ]
     assert [r.count() for r in results] == [0] * 10
     assert language_codes.identify_languages(docs.where("text is null or text = ''"), language_codes.fit_languages(none)).where("lang_pred <> 'und'").count() == 0
+
+
+def test_a_source_without_words_takes_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, None, "empty"), (3, "", "empty"), (4, "d e", "y")], "doc_id long, text string, source string")
+    assert {r.doc_id: r.taken for r in fair_mixing.mix_sources(docs).collect()}.keys() == {1, 2, 3, 4}
+    assert {r.doc_id for r in fair_mixing.mixed_documents(docs).collect()} == {1, 4}
+
+
+def test_a_text_has_one_language_whatever_follows_it(spark):
+    rows = [(k, t, lang) for k, (t, lang) in enumerate([("the cat is on the mat", "en"), ("die Katze ist auf der Matte", "de")] * 20)]
+    model = language_codes.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    judged = lambda texts: model.decode(pa.array(texts))
+    alone = judged(["is"])
+    for after in ("the", "tttt", "ch", "", "é"):
+        names, score, _ = judged(["is", after])
+        assert (names[0], score[0]) == (alone[0][0], alone[1][0])
+
+
+def test_rare_languages_are_learned_too(spark):
+    rows = [(k, "the cat is on the mat", "en") for k in range(3000)] + [(5000 + k, "die Katze ist auf der Matte", "de") for k in range(8)]
+    model = language_codes.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=50)
+    assert model.languages == ["de", "en"]
+
+
+def test_main_text_of_odd_pages():
+    deep = "<div>" * 5000 + "<p>deep down</p>"
+    assert page_text.main_text(deep) == "deep down"
+    assert page_text.main_text("<body><form action=/><p>All of the page is in a form.</p></form></body>") == "All of the page is in a form."
+    assert page_text.main_text("<main><p>one</p></main><nav>menu</nav><main><p>two</p></main>") == "one two"
+
+
+def test_kept_text_has_no_split_characters(spark):
+    same = "é" * 300
+    docs = spark.createDataFrame([(1, "x" + same), (2, "yy" + same + "tail")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_bytes.remove_repeated_bytes(docs, 400).collect()} == {1: "x", 2: "yytail"}
