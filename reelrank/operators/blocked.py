@@ -344,6 +344,20 @@ def _dot_tile_fn(n: int, width: int, with_seen: bool):
     return fn
 
 
+def _by_length(items: DataFrame, n_blocks: int) -> tuple[DataFrame, list[float]]:
+    """Put items into ``n_blocks`` blocks of similar size, longest vectors first: block ``ib``, and each block's longest length."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    sized = items.withColumn("length", length)
+    # A tiny share by id keeps items of equal length from falling into one block.
+    place = (F.xxhash64("id") / 2.0**64 + 0.5) * 1e-7
+    sized = sized.withColumn("place", F.col("length") * (1 + place) + place * 1e-6).checkpoint()
+    cuts = sized.approxQuantile("place", [k / n_blocks for k in range(1, n_blocks)], 0.1 / n_blocks)
+    above = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut >= F.col("place"))
+    blocked = sized.withColumn("ib", F.size(above)).drop("place").checkpoint()
+    longest = {r["ib"]: r["longest"] for r in blocked.groupBy("ib").agg(F.max("length").alias("longest")).collect()}
+    return blocked.drop("length"), [longest.get(k, 0.0) for k in range(n_blocks)]
+
+
 def dot_topn(
     users: DataFrame,
     items: DataFrame,
@@ -359,9 +373,14 @@ def dot_topn(
 
     ``users`` and ``items`` are ``(id, features)`` with vectors of length
     ``width``.  ``seen`` optionally lists ``(user_id, movie_id)`` pairs to leave
-    out; each pair is routed to exactly one tile, so excluding a user's history
+    out; each pair is routed to at most one tile, so excluding a user's history
     costs one pass over it.  Returns ``(user, rank, item, score)`` ranked by score
     rounded to 6 decimals, ties to the smaller item id.
+
+    Items are in blocks by the length of their vectors.  Every user is scored
+    against the block of the longest ones first.  No dot product exceeds the
+    product of the two lengths, so the user's n-th best score so far tells
+    which further blocks can't add anything, and the user isn't sent there.
     """
     n_users = users.count()
     n_items = items.count()
@@ -370,29 +389,51 @@ def dot_topn(
         return spark.createDataFrame([], "user long, rank int, item long, score double")
     nub = max(1, math.ceil(n_users / user_block), min(parallelism, max(1, n_users // 256)))
     nib = max(1, math.ceil(n_items / item_block))
-    ub = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(nub)).cast("int")
-    ib = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(nib)).cast("int")
-    u = users.select(
-        ub("id").alias("ub"), F.explode(F.sequence(F.lit(0), F.lit(nib - 1))).alias("ib"), F.lit(0).alias("side"),
-        F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("item"),
-        F.col("features").cast("array<double>").alias("vec"),
-    )
-    i = items.select(
-        F.explode(F.sequence(F.lit(0), F.lit(nub - 1))).alias("ub"), ib("id").alias("ib"), F.lit(1).alias("side"),
-        F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("item"),
-        F.col("features").cast("array<double>").alias("vec"),
-    )
-    tiles = u.unionByName(i)
+    vector = F.col("features").cast("array<double>").alias("vec")
+    u = users.select(F.col("id").cast("long").alias("id"), vector).withColumn("ub", F.pmod(F.xxhash64("id"), F.lit(nub)).cast("int"))
+    i = items.select(F.col("id").cast("long").alias("id"), "features")
+    if nib > 1:
+        ensure_checkpoint_dir(spark)
+        i, longest = _by_length(i, nib)
+    else:
+        i = i.withColumn("ib", F.lit(0))
+    i = i.select("id", vector, "ib")
+    if seen is not None:
+        pairs = seen.select(F.col("user_id").cast("long").alias("id"), F.col("movie_id").cast("long").alias("item")).distinct()
+        # Pairs of users or items without a vector never reach a tile.
+        seen = pairs.join(u.select("id", "ub"), "id").join(i.select(F.col("id").alias("item"), "ib"), "item")
+    first = _score_blocks(u.withColumn("ib", F.lit(0)), i, seen, n, width, nub)
+    order = [rank_score("score").desc(), F.col("item").asc()]
+    if nib > 1:
+        first = first.checkpoint()
+        scored = first.groupBy("user").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("worst"))
+        reach = blocks_in_reach(u.join(scored, u["id"] == scored["user"], "left"), longest, n)
+        first = first.unionByName(_score_blocks(reach, i, seen, n, width, nub * (nib - 1)))
+    return top_k_per_key(first, ["user"], order, n).select("user", "rank", "item", "score")
+
+
+def blocks_in_reach(users: DataFrame, longest: list[float], n: int) -> DataFrame:
+    """One row (id, vec, ub, ib) for each user and each block after the first that can still hold one of the user's best ``n``.
+
+    ``users`` also has the number of items found so far and the worst of their scores.
+    """
+    length = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
+    # Scores that differ by less than a millionth can rank as equal.
+    can_matter = lambda block_length: (F.coalesce("found", F.lit(0)) < n) | (length * block_length * (1 + 1e-9) + 2e-6 >= F.col("worst"))
+    blocks = F.array(*(F.struct(F.lit(k).alias("ib"), F.lit(x).alias("longest")) for k, x in enumerate(longest) if k))
+    return users.select("id", "vec", "ub", F.explode(F.filter(blocks, lambda b: can_matter(b["longest"]))["ib"]).alias("ib"))
+
+
+def _score_blocks(users: DataFrame, items: DataFrame, seen: DataFrame | None, n: int, width: int, n_tiles: int) -> DataFrame:
+    """Each user's best ``n`` items of every block that it is sent to (id, vec, ub, ib): (user, item, score)."""
+    no_item, no_vector = F.lit(None).cast("long").alias("item"), F.lit(None).cast("array<double>").alias("vec")
+    asked = users.select("ub", "ib").distinct()
+    tiles = users.select("ub", "ib", F.lit(0).alias("side"), "id", no_item, "vec")
+    tiles = tiles.unionByName(items.join(asked, "ib").select("ub", "ib", F.lit(1).alias("side"), "id", no_item, "vec"))
     if seen is not None:
-        s = seen.select(
-            ub("user_id").alias("ub"), ib("movie_id").alias("ib"), F.lit(2).alias("side"),
-            F.col("user_id").cast("long").alias("id"), F.col("movie_id").cast("long").alias("item"),
-            F.lit(None).cast("array<double>").alias("vec"),
-        ).distinct()
-        tiles = tiles.unionByName(s)
-    scored = score_tiles(spread_tiles(tiles, ["ub", "ib"], nub * nib), n, width, with_seen=seen is not None)
-    ranked = top_k_per_key(scored, ["user"], [rank_score("score").desc(), F.col("item").asc()], n)
-    return ranked.select("user", "rank", "item", "score")
+        left_out = seen.join(users.select("id", "ib"), ["id", "ib"], "left_semi")
+        tiles = tiles.unionByName(left_out.select("ub", "ib", F.lit(2).alias("side"), "id", "item", no_vector))
+    return score_tiles(spread_tiles(tiles, ["ub", "ib"], n_tiles), n, width, with_seen=seen is not None)
 
 
 def score_tiles(tiles: DataFrame, n: int, width: int, with_seen: bool = False) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from reelrank.functions import rating_year
 from reelrank.operators import analytics as A
 from reelrank.operators import clean as C
+from reelrank.operators.periods import monthly_summaries, profile_periods
 from reelrank.plans.sql_common import CATALOGUE_CTE, CLEAN_RATINGS_CTE, LOADED_RATINGS_CTE
-from reelrank.sources import read_movies, read_ratings
+from reelrank.session import run_path
+from reelrank.sources import read_movies, read_ratings, write_table
 
 MIN_RATINGS = 50
 LEADERBOARD_SIZE = 20
@@ -388,3 +390,21 @@ SELECT user_id, CAST(year(to_timestamp(ts) AT TIME ZONE 'UTC') AS INTEGER) AS ye
        avg(rating) AS avg_rating
 FROM clean GROUP BY 1, 2
 """
+
+
+def profile_rating_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users and movies active in the month, quarter and year up to each month, from stored monthly summaries."""
+    summaries = monthly_summaries(C.clean_ratings(read_ratings(spark, base_dir)))
+    return profile_periods(write_table(summaries, run_path(spark, "monthly_summaries")))
+
+
+# The distinct counts are exact here and estimates in the report.
+PROFILE_RATING_PERIODS_SQL = f"""
+WITH {CLEAN_RATINGS_CTE},
+dated AS (SELECT *, CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS m FROM clean WHERE ts BETWEEN 0 AND 253402300799)
+SELECT e.m AS month, n_months, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM (SELECT DISTINCT m FROM dated) e, (VALUES (1), (3), (12)) p(n_months)
+JOIN dated d ON d.m <= e.m AND d.m > e.m - to_months(n_months)
+GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import os
 import tempfile
 
@@ -130,3 +132,12 @@ def test_csv_readers_keep_awkward_fields(spark):
     assert [(r.user_id, r.movie_id, r.rating, r.ts) for r in rows] == [
         (1, 1, 4.5, 964982703), (None, 2, 3.0, 964982224), (1, 3, None, None)]
     assert C.loaded_ratings(read_ratings_csv(spark, os.path.join(folder, "ratings.csv"))).count() == 1
+
+
+def test_a_finished_run_is_found_beside_its_earlier_record(spark):
+    """A run is recorded when it starts and again when it ends; either order of the two gives its parameters."""
+    kind = "run_id string, started_at timestamp, status string, best_params struct<rank:int,reg_param:double,max_iter:int>"
+    start = datetime(2024, 1, 1)
+    records = [("r", start, "running", None), ("r", start, "ok", (10, 0.1, 5))]
+    for rows in (records, records[::-1]):
+        assert AR.read_best_params(spark.createDataFrame(rows, kind).coalesce(1))["best_params"]["rank"] == 10
