@@ -301,6 +301,43 @@ def sparse_cosine_topk(
     )
 
 
+def _product_tile(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Products of the rows of one tile's two blocks; a tile of one block has its rows once, as side 0."""
+    side = pdf["side"].to_numpy()
+    ids, row = np.unique(pdf["row"].to_numpy(dtype=np.int64), return_inverse=True)
+    col, val = pd.factorize(pdf["col"])[0], pdf["val"].to_numpy(dtype=np.float64)
+    one_block = pdf["i"].iloc[0] == pdf["j"].iloc[0]
+    here, there = side == 0, side == (0 if one_block else 1)
+    q_ids, q_row = np.unique(row[here], return_inverse=True)
+    c_ids, c_row = np.unique(row[there], return_inverse=True)
+    dots = _sparse_products(q_row, col[here], val[here], c_row, col[there], val[there], len(q_ids), len(c_ids))
+    q, c = np.nonzero(dots)
+    a, b, dot = ids[q_ids[q]], ids[c_ids[c]], dots[q, c]
+    once = a < b if one_block else np.ones(len(a), bool)
+    return pd.DataFrame({"a": np.minimum(a, b)[once], "b": np.maximum(a, b)[once], "dot": dot[once]})
+
+
+def pair_products(entries: DataFrame, max_block: int = 2048, cell_budget: int = _CELL_BUDGET) -> DataFrame:
+    """Dot products, other than 0, of all pairs of sparse rows (row, col, val): a, b, dot with a < b.
+
+    Row blocks meet in tiles as in the neighbour search; where blocks are
+    large, tiles hold a slice of the columns and their products add up.
+    """
+    spark = entries.sparkSession
+    ensure_checkpoint_dir(spark)
+    e = entries.select(F.col("row").cast("long").alias("row"), "col", F.col("val").cast("double").alias("val")).checkpoint()
+    nb = _n_blocks(e.select("row").distinct().count(), spark.sparkContext.defaultParallelism, max_block)
+    e = e.withColumn("blk", F.pmod(F.xxhash64("row"), F.lit(nb)).cast("int"))
+    largest = e.groupBy("blk").count().agg(F.max("count")).first()[0] or 0
+    slices = math.ceil(largest / cell_budget) or 1
+    e = e.withColumn("slc", F.pmod(F.xxhash64("col"), F.lit(slices)).cast("int"))
+    first = e.select(F.col("blk").alias("i"), F.explode(F.sequence("blk", F.lit(nb - 1))).alias("j"), "slc", F.lit(0).alias("side"), "row", "col", "val")
+    second = e.where("blk > 0").select(F.explode(F.sequence(F.lit(0), F.col("blk") - 1)).alias("i"), F.col("blk").alias("j"), "slc", F.lit(1).alias("side"), "row", "col", "val")
+    tiles = spread_tiles(first.unionByName(second), ["i", "j", "slc"], nb * (nb + 1) // 2 * slices)
+    products = tiles.groupBy("i", "j", "slc").applyInPandas(_product_tile, "a long, b long, dot double")
+    return products.groupBy("a", "b").agg(F.sum("dot").alias("dot"))
+
+
 # --- dense dot-product top-N -------------------------------------------------
 
 _TOPN_SCHEMA = T.StructType([
