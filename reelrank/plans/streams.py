@@ -1,32 +1,33 @@
 """Streaming jobs over a folder of tables: drain the stream, then return the resulting table.
 
-Each run uses a fresh output folder and checkpoint below the session's work
-folder; calling the library functions in ``reelrank.streaming`` again with the
-same folders resumes a stopped stream instead.
+Each job keeps its table and checkpoint in a folder of its own for each source,
+below the session's work folder.  Calling it again resumes the stream: only new
+files are read, and a stopped run is finished.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import factors as FX
-from reelrank.session import run_path
+from reelrank.session import work_dir
 from reelrank.sources import read_item_factors, read_user_factors
 from reelrank.streaming import jobs as S
 from reelrank.plans.serving import VALID_FACTORS_CTES, topn_sql
 from reelrank.plans.sql_common import LOADED_RATINGS_CTE
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = run_path(spark, name)
+def _folders(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
+    root = os.path.join(work_dir(spark), name, hashlib.sha256(base_dir.encode()).hexdigest()[:16])
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
 def stream_ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the ratings log into the cleaned ratings table, each distinct loaded row once."""
-    out, ck = _folders(spark, "stream_ingest_ratings")
+    out, ck = _folders(spark, "stream_ingest_ratings", base_dir)
     S.ingest_ratings(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.ingested(spark, out)
 
@@ -39,7 +40,7 @@ SELECT DISTINCT user_id, movie_id, rating, ts FROM loaded
 
 def stream_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count and mean of distinct loaded ratings per movie."""
-    out, ck = _folders(spark, "stream_movie_stats")
+    out, ck = _folders(spark, "stream_movie_stats", base_dir)
     S.movie_stats_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_movie_stats(spark, out)
 
@@ -53,7 +54,7 @@ SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM d GROUP B
 
 def stream_hourly_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct loaded ratings per UTC hour of event time, late rows included."""
-    out, ck = _folders(spark, "stream_hourly_rating_counts")
+    out, ck = _folders(spark, "stream_hourly_rating_counts", base_dir)
     S.hourly_counts_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_hourly_counts(spark, out)
 
@@ -68,7 +69,7 @@ FROM d GROUP BY 1
 
 def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's current rating of each movie, upserted as re-ratings stream in."""
-    out, ck = _folders(spark, "stream_latest_ratings")
+    out, ck = _folders(spark, "stream_latest_ratings", base_dir)
     S.latest_ratings_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_latest_ratings(spark, out)
 
@@ -84,7 +85,7 @@ SELECT user_id, movie_id, rating, ts FROM (
 
 def stream_top_rated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live leaderboard of the 20 best-rated movies with at least 50 distinct loaded ratings."""
-    out, ck = _folders(spark, "stream_top_rated")
+    out, ck = _folders(spark, "stream_top_rated", base_dir)
     S.top_rated_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_top_rated(spark, out)
 
@@ -105,7 +106,7 @@ def stream_serve_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     items_raw = read_item_factors(spark, base_dir)
     width = FX.model_width(users_raw, items_raw)
     users, items = FX.valid_factors(users_raw, width), FX.valid_factors(items_raw, width)
-    out, ck = _folders(spark, "stream_serve_requests")
+    out, ck = _folders(spark, "stream_serve_requests", base_dir)
     S.serve_requests_stream(spark, S.exact_table_glob(base_dir, "topn_requests"), users, items, width, out, ck)
     return S.served_answers(spark, out)
 

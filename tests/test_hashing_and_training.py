@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from reelrank.functions.hashing import term_bucket
 from reelrank.operators import clean as C
 from reelrank.operators import text as X
 from reelrank.plans import features as FT
@@ -26,12 +25,8 @@ def _mllib_tfidf(spark, base_dir, width=4096):
     return out.select("movie_id", vector_to_array("tf").alias("tf"), vector_to_array("w").alias("w")).toPandas()
 
 
-def test_bucket_matches_hashingtf(spark):
-    terms = ["red", "fox", "(1995)", "sci-fi", "", "ça", "東京", "a b"]
-    df = spark.createDataFrame([(t,) for t in terms], "t string").select(F.array("t").alias("tokens"))
-    vecs = HashingTF(inputCol="tokens", outputCol="v", numFeatures=4096).transform(df).select(vector_to_array("v").alias("v")).collect()
-    for t, row in zip(terms, vecs):
-        assert int(np.nonzero(np.array(row.v))[0][0]) == term_bucket(t, 4096)
+def test_stop_words_of_the_sql_are_those_of_mllib(spark):
+    assert list(FT.ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
 
 
 def test_hashed_tf_and_tfidf_match_mllib(spark, tiny_dir):

@@ -26,6 +26,21 @@ def test_stream_matches_sql(spark, odd_dir, fn, sql):
     assert_same_rows(fn(spark, odd_dir), duck(odd_dir, sql))
 
 
+def test_a_second_call_reads_only_new_files(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame([(u, 1, 4.0, 100) for u in r], "user_id long, movie_id long, rating double, ts long").coalesce(1)
+    table = str(tmp_path / "ratings.parquet")
+    rows(1, 2).write.parquet(table)
+    first = ST.stream_ingest_ratings(spark, str(tmp_path))
+    assert {r.user_id for r in first.collect()} == {1, 2}
+    files = set(first.inputFiles())
+    assert set(ST.stream_ingest_ratings(spark, str(tmp_path)).inputFiles()) == files
+    rows(2, 3).write.mode("append").parquet(table)
+    again = ST.stream_ingest_ratings(spark, str(tmp_path))
+    assert sorted(r.user_id for r in again.collect()) == [1, 2, 3]
+    new = spark.read.parquet(*(set(again.inputFiles()) - files))
+    assert [r.user_id for r in new.collect()] == [3]
+
+
 def _split_source(spark, base_dir: str, parts: int) -> list[str]:
     """Write the ratings table as several files, arrival order shuffled, to feed a stream in steps."""
     from pyspark.sql import functions as F
