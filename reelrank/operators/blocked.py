@@ -208,6 +208,7 @@ def sparse_cosine_topk(
     k: int,
     *,
     queries: DataFrame | None = None,
+    candidates: DataFrame | None = None,
     parallelism: int = 8,
     max_block: int = 2048,
     cell_budget: int = _CELL_BUDGET,
@@ -217,7 +218,8 @@ def sparse_cosine_topk(
     ``entries`` holds ``(row, col, val)`` with at most one entry per (row, col)
     and ``val >= 0``; ``rows`` holds every row id (``row``), including rows
     whose vector is empty, which are candidates and queries with score 0.
-    ``queries`` optionally restricts which rows get neighbour lists.
+    ``queries`` optionally restricts which rows get neighbour lists, and
+    ``candidates`` which rows can be in them.
 
     Returns ``(row, rank, neighbor, score)``: best first by score rounded to 6
     decimals, ties to the smaller id, the query itself never included.
@@ -228,9 +230,8 @@ def sparse_cosine_topk(
     # search itself: materialise them once in the shared checkpoint folder,
     # which also cuts the lineage the search would otherwise recompute.
     all_rows = rows.select(F.col("row").cast("long").alias("row")).distinct().checkpoint()
-    query_rows = all_rows
-    if queries is not None:
-        query_rows = queries.select(F.col("row").cast("long").alias("row")).distinct().join(all_rows, "row", "left_semi")
+    only = lambda chosen: all_rows if chosen is None else chosen.select(F.col("row").cast("long").alias("row")).distinct().join(all_rows, "row", "left_semi")
+    query_rows, candidate_rows = only(queries), only(candidates)
     n_rows = all_rows.count()
     if n_rows == 0:
         return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
@@ -247,7 +248,7 @@ def sparse_cosine_topk(
     slices = {b: max(1, math.ceil(sizes.get(b, 0) / cell_budget)) for b in range(nb)}
     any_partial = max(slices.values()) > 1
     slice_map = F.create_map(*[x for b, v in slices.items() for x in (F.lit(b), F.lit(v))])
-    symmetric = queries is None
+    symmetric = queries is None and candidates is None
     if symmetric:
         # Every row is a query: score each unordered block pair once.  Block I
         # goes to tiles (I, J >= I) as side 0 and to tiles (J < I, I) as side 1.
@@ -265,7 +266,7 @@ def sparse_cosine_topk(
         q_side = e.join(query_rows, "row", "left_semi").select(
             F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit(0).alias("side"), "row", "col", "val"
         )
-        c_side = e.select(
+        c_side = (e if candidates is None else e.join(candidate_rows, "row", "left_semi")).select(
             F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"), "row", "col", "val"
         )
         pairs = [(i, j) for i in range(nb) for j in range(nb)]
@@ -287,10 +288,10 @@ def sparse_cosine_topk(
     else:
         scored = scored.select("q", "c", "score")
     # Zero-score padding: the k + 1 smallest row ids, a list of bounded length.
-    smallest = [r[0] for r in all_rows.orderBy("row").limit(k + 1).collect()]
+    smallest = [r[0] for r in candidate_rows.orderBy("row").limit(k + 1).collect()]
     pad = query_rows.select(
         F.col("row").alias("q"),
-        F.explode(F.array(*[F.lit(int(x)).cast("long") for x in smallest])).alias("c"),
+        F.explode(F.array(*[F.lit(int(x)) for x in smallest]).cast("array<long>")).alias("c"),
         F.lit(0.0).alias("score"),
     )
     cands = scored.unionByName(pad).where(F.col("q") != F.col("c"))

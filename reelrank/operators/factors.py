@@ -115,6 +115,14 @@ def scored_errors(pairs: DataFrame, users: DataFrame, items: DataFrame, predicti
     return errors_of(joined.withColumn("_err", err).withColumn("_scored", scored))
 
 
+def compare_models(pairs: DataFrame, models: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Errors of several models on the rated pairs that all of them can score: one row with n_scored, and a struct (rmse, mae) for each model."""
+    for name, (users, items) in models.items():
+        pairs = predict(pairs, users, items).withColumn(name, F.col("prediction") - F.col("rating")).drop("prediction")
+    errors = [F.struct(F.sqrt(F.avg(F.col(m) * F.col(m))).alias("rmse"), F.avg(F.abs(m)).alias("mae")).alias(m) for m in models]
+    return pairs.agg(F.count(F.lit(1)).alias("n_scored"), *errors)
+
+
 def errors_of(df: DataFrame, err_col: str = "_err", scored_col: str = "_scored") -> DataFrame:
     """Aggregate an error column into rmse, mae, n_scored, n_dropped."""
     e = F.col(err_col)

@@ -8,23 +8,27 @@ by run id) rather than pickles on one machine.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import logging
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import als as M
 from reelrank.operators import clean as C
+from reelrank.operators import factors as FX
 from reelrank.operators import splits as SP
 from reelrank.operators import text as X
 from reelrank.plans.sql_common import CATALOGUE_CTE, LOADED_RATINGS_CTE, SPLIT_BUCKET_SQL
 from reelrank.session import run_path, work_dir
-from reelrank.sources import read_movies, read_ratings, read_runs, write_json_record, write_table
-from reelrank.sources.artifacts import read_best_params, write_factors, write_item_features, write_run
+from reelrank.sources import read_item_factors, read_movies, read_ratings, read_runs, read_user_factors, write_json_record, write_table
+from reelrank.sources.artifacts import read_best_params, read_factors, write_factors, write_item_features, write_run
+from reelrank.sources.releases import publish_release
 from reelrank.sources.tables import RUNS_SCHEMA
 
 log = logging.getLogger("reelrank")
@@ -206,15 +210,10 @@ def _unique_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_runs(spark, base_dir).dropDuplicates(["run_id"])
 
 
-def latest_best(runs: DataFrame) -> Row:
-    """The most recent successful run with parameters; an error when there is none."""
-    return read_best_params(runs)
-
-
 def latest_best_params(spark: SparkSession, base_dir: str) -> DataFrame:
     """The winning parameters of the latest successful run; fails when there is none."""
-    runs = _unique_runs(spark, base_dir)
-    latest_best(runs)  # fail early and clearly
+    runs = read_runs(spark, base_dir)
+    read_best_params(runs)  # fail early and clearly
     ok = runs.where((F.col("status") == "ok") & F.col("best_params").isNotNull())
     top = ok.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1)
     return top.select(
@@ -263,7 +262,7 @@ FROM flat
 
 def refit_best_params(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retrain the latest recorded winner on train plus validation and report test error."""
-    best = latest_best(_unique_runs(spark, base_dir))["best_params"]
+    best = read_best_params(read_runs(spark, base_dir))["best_params"]
     train, val, test = _split_parts(spark, base_dir)
     model = M.fit_als(SP.combine(train, val), best["rank"], best["reg_param"], best["max_iter"])
     s = M.score(model, test)
@@ -423,7 +422,7 @@ def evaluate_params(spark: SparkSession, base_dir: str, params: M.Params) -> dic
 
 def evaluate_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the latest winning parameters, re-split, retrain on train plus validation, score test, record it."""
-    run = latest_best(_unique_runs(spark, base_dir))
+    run = read_best_params(read_runs(spark, base_dir))
     best = run["best_params"]
     s = evaluate_params(spark, base_dir, M.Params(best["rank"], best["reg_param"], best["max_iter"]))
     row = (run["run_id"], best["rank"], best["reg_param"], best["max_iter"], s["rmse"], s["mae"],
@@ -464,3 +463,49 @@ SELECT split, count(*) AS n_rows,
        count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM tu) OR movie_id NOT IN (SELECT movie_id FROM tm)) AS n_cold
 FROM s WHERE split <> 'train' GROUP BY split
 """
+
+
+BACKTEST_YEARS = range(2016, 2025)
+
+
+def backtest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a model trained on the ratings before each year would have predicted that year."""
+    clean = C.clean_ratings(read_ratings(spark, base_dir))
+    # Rows count as of the year before the first one if they are older; later ones aren't needed.
+    starts = [calendar.timegm((year, 1, 1, 0, 0, 0)) for year in (*BACKTEST_YEARS, BACKTEST_YEARS.stop)]
+    year = sum(((F.col("ts") >= start).cast("int") for start in starts), F.lit(BACKTEST_YEARS.start - 1))
+    # Stored by year, so that each fit reads the years before it only.
+    dated = clean.withColumn("year", year).where(F.col("year") < BACKTEST_YEARS.stop)
+    stored = write_table(dated.repartition("year", F.pmod(F.col("user_id"), F.lit(16))), run_path(spark, "ratings_by_year"), partition_by=["year"])
+    results = M.backtest(stored, BACKTEST_YEARS, M.Params(10, 0.1, 10))
+    schema = "year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double, mae double, rmse_mean double"
+    return spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in results], schema)
+
+
+def promote_better_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a model with the latest winning parameters; release it if it beats the exported one on held-out ratings.
+
+    Both are judged on the test rows that both can score.  The new model's
+    tables and a record of the decision are written either way.
+    """
+    best = read_best_params(read_runs(spark, base_dir))["best_params"]
+    train, val, test = _split_parts(spark, base_dir)
+    model = M.fit_als(SP.combine(train, val), best["rank"], best["reg_param"], best["max_iter"])
+    path = run_path(spark, "model_candidates")
+    write_factors(model.userFactors, model.itemFactors, path)
+    new, served = read_factors(spark, path), (read_user_factors(spark, base_dir), read_item_factors(spark, base_dir))
+    width = FX.model_width(*served)
+    found = FX.compare_models(test, {"new": new, "served": tuple(FX.valid_factors(table, width) for table in served)}).first()
+    n_scored = found["n_scored"]
+    wins = n_scored > 0 and found["new"]["rmse"] < found["served"]["rmse"]
+    if wins:
+        failed = publish_release(*new, read_movies(spark, base_dir), os.path.join(work_dir(spark), "factor_releases"), os.path.basename(path))
+        if failed:
+            raise RuntimeError(f"the new model is better but failed its release checks: {', '.join(failed)}")
+    n_dropped = test.count() - n_scored
+    rows = [(name, *found[name], n_scored, n_dropped, (name == "new") == wins) for name in ("new", "served")]
+    out = spark.createDataFrame(rows, "model string, rmse double, mae double, n_scored bigint, n_dropped bigint, released boolean")
+    settings = {"candidate": path, "rank": best["rank"], "reg_param": best["reg_param"], "max_iter": best["max_iter"]}
+    record = out.withColumns({name: F.lit(value) for name, value in settings.items()}).withColumn("decided_at", F.current_timestamp())
+    write_json_record(record, f"{work_dir(spark)}/promotions")
+    return out
