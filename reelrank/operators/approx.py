@@ -1,34 +1,19 @@
-"""Approximate operators for very large inputs: sketches and candidate-search neighbours.
+"""Approximate operators for very large inputs: sketches and shared candidate lists.
 
 * ``heavy_hitters``: the most frequent values from Spark's frequent-items sketch.
-* ``approx_cosine_topk``: pruned-candidate search.  Candidates come only from
-  columns shared by few rows (plus each row's strongest entries), which removes
-  the quadratic cost of very common columns; every candidate pair is then
-  scored exactly over all columns.
 * ``approx_dot_topn``: users with similar tastes share a list of candidate
   items, and every user is scored exactly against the list of their group.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import l2_norm, rank_score
-from reelrank.operators.blocked import (
-    _PAIR_SCHEMA,
-    _best_k,
-    _sparse_products,
-    dot_topn,
-    score_tiles,
-    spread_tiles,
-)
+from reelrank.operators.blocked import dot_topn, score_tiles, spread_tiles
 from reelrank.operators.topk import top_k, top_k_per_key
 from reelrank.session import ensure_checkpoint_dir
 
@@ -47,139 +32,6 @@ def heavy_hitters(df: DataFrame, key: str, n: int, tracked: int = 10_000) -> Dat
     return top_k(named, [F.col("est_count").desc(), F.col(key).asc()], n).select("rank", key, "est_count")
 
 
-# --- pruned-candidate cosine search ------------------------------------------------------
-
-_PAIR_CHUNK = 4_000_000
-
-
-def _pair_dots(qi, ci, q_row, q_col, q_val, c_row, c_col, c_val, nq, n_cols):
-    """Exact sparse dot products for the listed (query, candidate) index pairs.
-
-    Work is the sum of the queries' entry counts over the pairs: each query
-    entry looks its column up in the candidate's entries (sorted keys).
-    """
-    out = np.zeros(len(qi), dtype=np.float64)
-    if len(qi) == 0:
-        return out
-    ckey = c_row.astype(np.int64) * n_cols + c_col
-    order = np.argsort(ckey, kind="stable")
-    ckey, cval = ckey[order], c_val[order]
-    qo = np.argsort(q_row, kind="stable")
-    qc, qv = q_col[qo], q_val[qo]
-    counts = np.bincount(q_row, minlength=nq)
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    per_pair = counts[qi]
-    cum = np.cumsum(per_pair)
-    lo = 0
-    while lo < len(qi):
-        base = cum[lo - 1] if lo > 0 else 0
-        hi = max(int(np.searchsorted(cum, base + _PAIR_CHUNK, side="right")), lo + 1)
-        cnt = per_pair[lo:hi]
-        total = int(cnt.sum())
-        rep = np.repeat(np.arange(lo, hi), cnt)
-        offs = np.repeat(starts[qi[lo:hi]] - (np.cumsum(cnt) - cnt), cnt) + np.arange(total)
-        keys = ci[rep] * n_cols + qc[offs]
-        pos = np.minimum(np.searchsorted(ckey, keys), len(ckey) - 1)
-        hit = ckey[pos] == keys
-        contrib = np.where(hit, qv[offs] * cval[pos], 0.0)
-        out[lo:hi] += np.bincount(rep - lo, weights=contrib, minlength=hi - lo)
-        lo = hi
-    return out
-
-
-def _strongest(rows: np.ndarray, vals: np.ndarray, m: int) -> np.ndarray:
-    """Flags each row's ``m`` largest entries."""
-    order = np.lexsort((-vals, rows))
-    sorted_rows = rows[order]
-    first = np.searchsorted(sorted_rows, sorted_rows, side="left")
-    rank = np.arange(len(rows)) - first
-    flags = np.zeros(len(rows), dtype=bool)
-    flags[order[rank < m]] = True
-    return flags
-
-
-def _pruned_tile_fn(k: int, n_candidates: int, keep_top: int):
-    """Tile kernel: candidates from the rare columns only, then exact cosine for those pairs."""
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_q = pdf["side"].to_numpy() == 0
-        rows = pdf["row"].to_numpy(dtype=np.int64)
-        vals = pdf["val"].to_numpy(dtype=np.float64)
-        top = np.zeros(len(rows), dtype=bool)
-        for side in (is_q, ~is_q):
-            top[side] = _strongest(rows[side], vals[side], keep_top)
-        cand = pdf["rare"].to_numpy(dtype=bool) | top
-        col_codes, uniq = pd.factorize(pdf["col"].to_numpy())
-        n_cols = max(1, len(uniq))
-        q_ids, q_row = np.unique(rows[is_q], return_inverse=True)
-        c_ids, c_row = np.unique(rows[~is_q], return_inverse=True)
-        nq, nc = len(q_ids), len(c_ids)
-        if nq == 0 or nc == 0:
-            return pd.DataFrame({"q": [], "c": [], "score": []}).astype({"q": "int64", "c": "int64", "score": "float64"})
-        qm, cm = cand[is_q], cand[~is_q]
-        rough = _sparse_products(
-            q_row[qm], col_codes[is_q][qm], vals[is_q][qm], c_row[cm], col_codes[~is_q][cm], vals[~is_q][cm], nq, nc
-        )
-        qn = np.sqrt(np.bincount(q_row, weights=vals[is_q] ** 2, minlength=nq))
-        cn = np.sqrt(np.bincount(c_row, weights=vals[~is_q] ** 2, minlength=nc))
-        valid = (rough > 0) & (q_ids[:, None] != c_ids[None, :])
-        # Rank candidates by their partial cosine (partial dot over the full norms).
-        best = _best_k(rough / np.maximum(qn[:, None] * cn[None, :], 1e-300), c_ids, n_candidates, valid)
-        qi = np.repeat(np.arange(nq), best.shape[1])
-        ci = best.reshape(-1)
-        keep = valid[qi, ci]
-        qi, ci = qi[keep], ci[keep]
-        dots = _pair_dots(qi, ci, q_row, col_codes[is_q], vals[is_q], c_row, col_codes[~is_q], vals[~is_q], nq, n_cols)
-        cos = dots / (qn[qi] * cn[ci])
-        out = pd.DataFrame({"q": q_ids[qi], "c": c_ids[ci], "score": cos})
-        out["r"] = -np.floor(out["score"].to_numpy() * 1e6 + 0.5)
-        out = out.sort_values(["q", "r", "c"]).groupby("q", sort=False).head(k)
-        return out[["q", "c", "score"]]
-
-    return fn
-
-
-def approx_cosine_topk(
-    entries: DataFrame, k: int, *, max_share: float = 0.1, keep_top: int = 3, candidates: int | None = None,
-    parallelism: int = 8, max_block: int = 2048,
-) -> DataFrame:
-    """Approximate nearest rows by cosine of sparse non-negative vectors; returned scores are exact.
-
-    The cost of an exact search is dominated by the most common columns (a
-    column shared by d rows costs d squared products).  Here candidates come
-    only from columns shared by at most ``max_share`` of the rows, plus each
-    row's ``keep_top`` strongest entries so that every row can find candidates; each query keeps its best
-    ``candidates`` (default ``3k``) by that partial score, and only those pairs
-    are scored exactly over all columns.  Returns ``(row, rank, neighbor,
-    score)``: up to ``k`` neighbours with positive score per row, best first,
-    never the row itself.
-    """
-    spark = entries.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = entries.select(F.col("row").cast("long").alias("row"), "col", F.col("val").cast("double").alias("val")).where(
-        F.col("val") != 0
-    ).checkpoint()
-    n_rows = e.select("row").distinct().count()
-    if n_rows == 0:
-        return spark.createDataFrame([], "row long, rank int, neighbor long, score double")
-    n_cand = candidates or 3 * k
-    common = e.groupBy("col").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > max_share * n_rows)
-    flagged = e.join(common.select("col", F.lit(False).alias("_c")), "col", "left").select(
-        "row", "col", "val", F.col("_c").isNull().alias("rare")
-    )
-    nb = max(1, math.ceil(n_rows / max_block), min(math.ceil(math.sqrt(2 * parallelism)), max(1, n_rows // 64)))
-    blk = flagged.withColumn("blk", F.pmod(F.xxhash64("row"), F.lit(nb)).cast("int")).checkpoint()
-    others = F.sequence(F.lit(0), F.lit(nb - 1))
-    q_side = blk.select(F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit(0).alias("side"),
-                        "row", "col", "val", "rare")
-    c_side = blk.select(F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"),
-                        "row", "col", "val", "rare")
-    tiles = spread_tiles(q_side.unionByName(c_side), ["qb", "cb"], nb * nb)
-    scored = tiles.groupBy("qb", "cb").applyInPandas(_pruned_tile_fn(k, n_cand, keep_top), _PAIR_SCHEMA)
-    ranked = top_k_per_key(scored, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
-    return ranked.select(F.col("q").alias("row"), "rank", F.col("c").alias("neighbor"), "score")
-
-
 # --- dot-product top-N from shared candidate lists ---------------------------------------
 
 

@@ -246,8 +246,7 @@ def sparse_cosine_topk(
     # a block emit partial dot products, every other tile ranks in place.
     sizes = {r["blk"]: r["count"] for r in e.groupBy("blk").count().collect()}
     slices = {b: max(1, math.ceil(sizes.get(b, 0) / cell_budget)) for b in range(nb)}
-    any_partial = max(slices.values()) > 1
-    slice_map = F.create_map(*[x for b, v in slices.items() for x in (F.lit(b), F.lit(v))])
+    q_slices = slices
     symmetric = queries is None and candidates is None
     if symmetric:
         # Every row is a query: score each unordered block pair once.  Block I
@@ -262,17 +261,23 @@ def sparse_cosine_topk(
         )
         pairs = [(i, j) for i in range(nb) for j in range(i, nb)]
     else:
-        others = F.sequence(F.lit(0), F.lit(nb - 1))
-        q_side = e.join(query_rows, "row", "left_semi").select(
-            F.col("blk").alias("qb"), F.explode(others).alias("cb"), F.lit(0).alias("side"), "row", "col", "val"
+        # Few queries make few blocks, and candidates are copied to those only.
+        nqb = min(nb, _n_blocks(query_rows.count(), parallelism, max_block))
+        asked = e.join(query_rows, "row", "left_semi").withColumn("qb", F.pmod(F.xxhash64("row"), F.lit(nqb)).cast("int"))
+        q_sizes = {r["qb"]: r["count"] for r in asked.groupBy("qb").count().collect()}
+        q_slices = {b: max(1, math.ceil(q_sizes.get(b, 0) / cell_budget)) for b in range(nqb)}
+        q_side = asked.select(
+            "qb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("cb"), F.lit(0).alias("side"), "row", "col", "val"
         )
         c_side = (e if candidates is None else e.join(candidate_rows, "row", "left_semi")).select(
-            F.explode(others).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"), "row", "col", "val"
+            F.explode(F.sequence(F.lit(0), F.lit(nqb - 1))).alias("qb"), F.col("blk").alias("cb"), F.lit(1).alias("side"), "row", "col", "val"
         )
-        pairs = [(i, j) for i in range(nb) for j in range(nb)]
-    n_tiles = sum(max(slices[i], slices[j]) for i, j in pairs)
+        pairs = [(i, j) for i in range(nqb) for j in range(nb)]
+    any_partial = max(*slices.values(), *q_slices.values()) > 1
+    slice_map = lambda of: F.create_map(*[x for b, v in of.items() for x in (F.lit(b), F.lit(v))])
+    n_tiles = sum(max(q_slices[i], slices[j]) for i, j in pairs)
     tiles = q_side.unionByName(c_side).withColumn(
-        "ns", F.greatest(slice_map[F.col("qb")], slice_map[F.col("cb")])
+        "ns", F.greatest(slice_map(q_slices)[F.col("qb")], slice_map(slices)[F.col("cb")])
     ).withColumn("slc", F.pmod(F.xxhash64("col"), F.col("ns")).cast("int"))
     tiles = spread_tiles(tiles, ["qb", "cb", "slc"], n_tiles)
     scored = tiles.groupBy("qb", "cb", "slc").applyInPandas(_cosine_tile_fn(k, symmetric), _PART_SCHEMA)
@@ -287,16 +292,23 @@ def sparse_cosine_topk(
         scored = scored.where(~F.col("part")).select("q", "c", "score").unionByName(summed)
     else:
         scored = scored.select("q", "c", "score")
-    # Zero-score padding: the k + 1 smallest row ids, a list of bounded length.
+    return best_or_smallest(scored, query_rows, candidate_rows, k)
+
+
+def best_or_smallest(scored: DataFrame, query_rows: DataFrame, candidate_rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the scored pairs (q, c, score) for each query row; lists that are short get the smallest ids at score 0."""
+    # The k + 1 smallest row ids, a list of bounded length.
     smallest = [r[0] for r in candidate_rows.orderBy("row").limit(k + 1).collect()]
     pad = query_rows.select(
         F.col("row").alias("q"),
         F.explode(F.array(*[F.lit(int(x)) for x in smallest]).cast("array<long>")).alias("c"),
         F.lit(0.0).alias("score"),
     )
-    cands = scored.unionByName(pad).where(F.col("q") != F.col("c"))
-    cands = cands.groupBy("q", "c").agg(F.max("score").alias("score"))
-    ranked = top_k_per_key(cands, ["q"], [rank_score("score").desc(), F.col("c").asc()], k)
+    order = [rank_score("score").desc(), F.col("c").asc()]
+    # Pairs are scored once each, so the best ones can be picked before they meet the padding.
+    best = top_k_per_key(scored.where(F.col("q") != F.col("c")), ["q"], order, k).select("q", "c", "score")
+    cands = best.unionByName(pad.where(F.col("q") != F.col("c"))).groupBy("q", "c").agg(F.max("score").alias("score"))
+    ranked = top_k_per_key(cands, ["q"], order, k)
     return ranked.select(
         F.col("q").alias("row"), "rank", F.col("c").alias("neighbor"), "score"
     )

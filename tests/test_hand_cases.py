@@ -175,23 +175,6 @@ def test_column_slices_give_the_same_neighbours(spark, tiny_dir):
     assert np.allclose(whole["score"], sliced["score"], atol=1e-9)
 
 
-def test_pair_dots_and_strongest_entries_match_brute_force():
-    from reelrank.operators.approx import _pair_dots, _strongest
-
-    rng = np.random.default_rng(7)
-    dense_q = (rng.random((6, 9)) < 0.4) * rng.random((6, 9))
-    dense_c = (rng.random((5, 9)) < 0.4) * rng.random((5, 9))
-    q_row, q_col = np.nonzero(dense_q)
-    c_row, c_col = np.nonzero(dense_c)
-    qi, ci = np.meshgrid(np.arange(6), np.arange(5), indexing="ij")
-    got = _pair_dots(qi.ravel(), ci.ravel(), q_row, q_col, dense_q[q_row, q_col], c_row, c_col,
-                     dense_c[c_row, c_col], 6, 9)
-    assert np.allclose(got, (dense_q @ dense_c.T).ravel())
-    rows = np.array([1, 1, 1, 2, 2])
-    vals = np.array([0.1, 0.9, 0.5, 0.3, 0.2])
-    assert _strongest(rows, vals, 2).tolist() == [False, True, True, True, True]
-
-
 def test_only_tiles_of_an_over_budget_block_are_sliced(spark):
     """One very long row: its block is sliced, the others are not; lists equal a NumPy brute force."""
     rng = np.random.default_rng(3)
