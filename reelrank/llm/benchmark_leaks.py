@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ BLOCKS = [(0, 21), (21, 21), (42, 22)]
 STEP = 4
 SHINGLE_WORDS = 5
 # Items searched for at a time; larger benchmarks take several passes.
-PASS_ITEMS = 20_000
+PASS_ITEMS = 10_000
 
 
 def losable_shingles(n_words: int, threshold: float) -> int:
@@ -104,23 +106,22 @@ class ItemIndex:
         self.tables = {size: [self._table(p, *bits) for bits in BLOCKS] for size, (p, _) in self.prints.items()}
 
     @staticmethod
-    def _table(prints: np.ndarray, low: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For one bit block: which values are within one bit of a fingerprint, and the sorted values with their fingerprints."""
-        part = (prints >> np.uint64(low)) & np.uint64((1 << width) - 1)
-        near = np.concatenate([part, *(part ^ np.uint64(1 << b) for b in range(width))]).astype(np.int64)
-        order = np.argsort(near, kind="stable")
-        known = np.zeros(1 << width, bool)
-        known[near] = True
-        return known, near[order], order % len(prints)
+    def _table(prints: np.ndarray, low: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For one bit block: where the fingerprints within one bit of each value begin in a list, and the list."""
+        part = ((prints >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int32)
+        near = np.concatenate([part, *(part ^ np.int32(1 << b) for b in range(width))])
+        begin = np.zeros((1 << width) + 1, np.int32)
+        np.cumsum(np.bincount(near, minlength=1 << width), out=begin[1:])
+        return begin, (np.argsort(near, kind="stable") % len(prints)).astype(np.int32)
 
     def candidates(self, total: np.ndarray, size: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """First word and item of every window within the radius of one of the item's fingerprints."""
         seen, (known, owner) = fingerprints(total, *size), self.prints[size]
         found = []
-        for (low, width), (near, values, which) in zip(BLOCKS, self.tables[size]):
+        for (low, width), (begin, which) in zip(BLOCKS, self.tables[size]):
             part = ((seen >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64)
-            hit = np.flatnonzero(near[part])
-            a, b = np.searchsorted(values, part[hit]), np.searchsorted(values, part[hit], "right")
+            hit = np.flatnonzero(begin[part + 1] > begin[part])
+            a, b = begin[part[hit]].astype(np.int64), begin[part[hit] + 1].astype(np.int64)
             window = np.repeat(hit, b - a)
             print_ = which[np.arange(len(window)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + np.repeat(a, b - a)]
             close = np.bitwise_count(seen[window] ^ known[print_]) <= RADIUS
@@ -149,6 +150,12 @@ class ItemIndex:
         return [(row, item, share) for (row, item), share in best.items()]
 
 
+@lru_cache(maxsize=1)
+def shared_index(source: Broadcast, threshold: float) -> ItemIndex:
+    """The index of one pass over the items, built once in each Python worker and not in each task."""
+    return ItemIndex(*source.value, threshold)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, similarity.
 
@@ -168,7 +175,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
         source = spark.sparkContext.broadcast(([r.item_id for r in rows], [r.text for r in rows]))
 
         def run(batches: Iterable[pa.RecordBatch], source=source) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(*source.value, threshold)
+            index = shared_index(source, threshold)
             for part in text_blocks(batches, "text"):
                 found = index.search(part.column("text"))
                 row, item, share = zip(*found) if found else ((), (), ())
