@@ -40,7 +40,7 @@ SELECT DISTINCT user_id, movie_id, rating, ts FROM loaded
 
 def stream_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count and mean of distinct loaded ratings per movie."""
-    out, ck = _folders(spark, "stream_movie_stats", base_dir)
+    out, ck = _folders(spark, "movie_rating_counts", base_dir)
     S.movie_stats_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_movie_stats(spark, out)
 
@@ -54,7 +54,7 @@ SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM d GROUP B
 
 def stream_hourly_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct loaded ratings per UTC hour of event time, late rows included."""
-    out, ck = _folders(spark, "stream_hourly_rating_counts", base_dir)
+    out, ck = _folders(spark, "hourly_rating_counts", base_dir)
     S.hourly_counts_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_hourly_counts(spark, out)
 
@@ -85,7 +85,7 @@ SELECT user_id, movie_id, rating, ts FROM (
 
 def stream_top_rated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live leaderboard of the 20 best-rated movies with at least 50 distinct loaded ratings."""
-    out, ck = _folders(spark, "stream_top_rated", base_dir)
+    out, ck = _folders(spark, "top_rated_boards", base_dir)
     S.top_rated_stream(spark, S.exact_table_glob(base_dir, "ratings"), out, ck)
     return S.current_top_rated(spark, out)
 

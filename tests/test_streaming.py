@@ -103,3 +103,17 @@ def test_upsert_logs_survive_restarts_and_compaction(spark, tiny_dir, job, reade
         job(spark, stream_dir, out, ck, compact_every=2)
     assert os.path.isdir(os.path.join(out, "base"))
     assert_same_rows(reader(spark, out), duck(tiny_dir, sql))
+
+
+def _check_repeats(spark, folder, job, reader, key, expected):
+    """A row that comes again in a later batch changes nothing, and no row is kept in the memory of a running stream."""
+    source, out, checkpoint = (str(folder / name) for name in ("in", "out", "checkpoint"))
+    for rows in ([(1, 7, 4.0, 3600), (2, 7, 2.0, 3600)], [(1, 7, 4.0, 3600), (3, 7, 3.0, 3601), (3, 7, 3.0, 3601)]):
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").coalesce(1).write.mode("append").parquet(source)
+        job(spark, source, out, checkpoint)
+    assert sorted(tuple(r) for r in reader(spark, out).select(*key).collect()) == expected
+    assert not any(name == "state" for _, folders, _ in os.walk(checkpoint) for name in folders)
+
+
+def test_movie_stats_keep_no_rows_in_memory(spark, tmp_path):
+    _check_repeats(spark, tmp_path, S.movie_stats_stream, S.current_movie_stats, ["movie_id", "n_ratings", "avg_rating"], [(7, 3, 3.0)])
