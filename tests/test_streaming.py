@@ -117,3 +117,7 @@ def _check_repeats(spark, folder, job, reader, key, expected):
 
 def test_movie_stats_keep_no_rows_in_memory(spark, tmp_path):
     _check_repeats(spark, tmp_path, S.movie_stats_stream, S.current_movie_stats, ["movie_id", "n_ratings", "avg_rating"], [(7, 3, 3.0)])
+
+
+def test_hourly_counts_keep_no_rows_in_memory(spark, tmp_path):
+    _check_repeats(spark, tmp_path, S.hourly_counts_stream, S.current_hourly_counts, ["n_ratings", "avg_rating"], [(3, 3.0)])
