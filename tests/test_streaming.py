@@ -121,3 +121,7 @@ def test_movie_stats_keep_no_rows_in_memory(spark, tmp_path):
 
 def test_hourly_counts_keep_no_rows_in_memory(spark, tmp_path):
     _check_repeats(spark, tmp_path, S.hourly_counts_stream, S.current_hourly_counts, ["n_ratings", "avg_rating"], [(3, 3.0)])
+
+
+def test_ingest_keeps_no_rows_in_memory(spark, tmp_path):
+    _check_repeats(spark, tmp_path, S.ingest_ratings, S.ingested, S.RATING_COLS, [(1, 7, 4.0, 3600), (2, 7, 2.0, 3600), (3, 7, 3.0, 3601)])
