@@ -129,3 +129,8 @@ def test_ingest_keeps_no_rows_in_memory(spark, tmp_path):
 
 def test_latest_ratings_keep_no_rows_in_memory(spark, tmp_path):
     _check_repeats(spark, tmp_path, S.latest_ratings_stream, S.current_latest_ratings, S.RATING_COLS, [(1, 7, 4.0, 3600), (2, 7, 2.0, 3600), (3, 7, 3.0, 3601)])
+
+
+def test_leaderboard_keeps_no_rows_in_memory(spark, tmp_path):
+    job = lambda *where: S.top_rated_stream(*where, min_ratings=3)
+    _check_repeats(spark, tmp_path, job, S.current_top_rated, ["rank", "movie_id", "n_ratings", "avg_rating"], [(1, 7, 3, 3.0)])
