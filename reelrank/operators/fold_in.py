@@ -2,9 +2,10 @@
 
 With the item vectors fixed, each user's vector is a small non-negative least
 squares problem of its own.  Everything it needs from the ratings are sums of
-products, which Spark adds up in parts, so a user with very many ratings costs
-no task more than another.  What remains per user has a fixed size and is
-solved for a whole Arrow batch of users at once.
+products.  These are several times as wide as a rating with its item vector, and
+most users have few ratings.  So the ratings are brought together by user first
+and added up there.  What remains per user has a fixed size and is solved for a
+whole Arrow batch of users at once.
 """
 
 from __future__ import annotations
@@ -67,8 +68,9 @@ def fold_in(ratings: DataFrame, items: DataFrame, *, width: int, reg: float = 0.
     ``reg`` times their number times x·x, where q is the vector of the rated item.
     """
     pairs = [(j, k) for j in range(width) for k in range(j, width)]
-    q = F.transform("features", lambda v: v.cast("double"))
-    rated = ratings.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")).join(items.select(F.col("id").alias("movie_id"), q.alias("q")), "movie_id")
+    q = F.transform("features", lambda v: v.cast("double")).alias("q")
+    rated = ratings.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")).join(items.select(F.col("id").alias("movie_id"), "features"), "movie_id")
+    rated = rated.select("user_id", "rating", "features").repartition("user_id").select("user_id", "rating", q)
     sums = [F.sum(F.col("q")[j] * F.col("q")[k]) for j, k in pairs] + [F.sum(F.col("q")[j] * F.col("rating")) for j in range(width)]
     squares = F.sum(F.col("rating") * F.col("rating"))
     equations = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), squares.alias("c"), *(s.alias(f"s{k}") for k, s in enumerate(sums)))

@@ -43,6 +43,14 @@ def test_losses_are_the_least_possible(spark):
         assert loss <= least_loss(vectors, ratings, 0.1) * (1 + 1e-6)
 
 
+def test_ratings_travel_to_their_user_and_not_sums(spark):
+    items = spark.createDataFrame([(1, [1.0, 2.0])], "id int, features array<float>")
+    ratings = spark.createDataFrame([(7, 1, 4.0)], "user_id int, movie_id int, rating double")
+    plan = fold_in(ratings, items, width=2)._jdf.queryExecution().executedPlan().toString()
+    by_user = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert len(by_user) == 1 and "REPARTITION_BY_COL" in by_user[0]
+
+
 def test_solver_on_nearly_dependent_columns():
     q = np.array([[1.0, 1.0 + 1e-6], [2.0, 2.0]])
     h = (q.T @ q + 1e-3 * np.eye(2))[None]
