@@ -94,10 +94,14 @@ def health_report(df: DataFrame, kind: str, width: int = MODEL_WIDTH) -> DataFra
 
 
 def predict(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Dot-product prediction for (user_id, movie_id) pairs; pairs lacking a vector drop out."""
+    """Dot-product prediction for (user_id, movie_id) pairs; pairs lacking a vector drop out.
+
+    Movies are joined first.  There are few of them, so the vectors that travel on
+    to the users' join repeat and compress well, which users' vectors wouldn't.
+    """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
     i = items.select(F.col("id").alias("movie_id"), F.col("features").alias("if_"))
-    joined = pairs.join(u, "user_id").join(i, "movie_id")
+    joined = pairs.join(i, "movie_id").join(u, "user_id")
     return joined.withColumn("prediction", dot("uf", "if_")).drop("uf", "if_")
 
 
