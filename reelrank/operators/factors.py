@@ -109,11 +109,12 @@ def scored_errors(pairs: DataFrame, users: DataFrame, items: DataFrame, predicti
     """RMSE, MAE and scored and dropped counts of predictions for rated pairs, in one pass.
 
     Pairs are left-joined to both factor tables so that one aggregate yields
-    the error metrics and the number of rows that could not be scored.
+    the error metrics and the number of rows that could not be scored.  Movies
+    are joined first, as in :func:`predict`.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
     i = items.select(F.col("id").alias("movie_id"), F.col("features").alias("if_"))
-    joined = pairs.join(u, "user_id", "left").join(i, "movie_id", "left")
+    joined = pairs.join(i, "movie_id", "left").join(u, "user_id", "left")
     scored = F.col("uf").isNotNull() & F.col("if_").isNotNull()
     err = F.when(scored, dot("uf", "if_") - F.col("rating"))
     return errors_of(joined.withColumn("_err", err).withColumn("_scored", scored))

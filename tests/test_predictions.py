@@ -23,3 +23,10 @@ def test_movies_are_joined_before_users(tables):
     found = FX.predict(*tables)
     assert "user_id" in last_join(found) and "movie_id" not in last_join(found)
     assert {(r.user_id, r.movie_id, r.prediction) for r in found.collect()} == {(1, 5, 3.0), (2, 5, 0.5)}
+
+
+def test_errors_join_movies_before_users(tables):
+    found = FX.scored_errors(*tables)
+    assert "user_id" in last_join(found) and "movie_id" not in last_join(found)
+    r = found.first()
+    assert (r.n_scored, r.n_dropped, r.mae) == (2, 2, 0.25)
