@@ -38,3 +38,17 @@ def test_blocks_out_of_reach_are_skipped(spark):
     users = spark.createDataFrame([(1, [3.0, 4.0], 0, 2, 10.0), (2, [3.0, 4.0], 0, 1, 10.0), (3, [3.0, 4.0], 0, None, None), (4, [0.3, 0.4], 0, 2, 9.0)], "id long, vec array<double>, ub int, found int, worst double")
     reach = blocked.blocks_in_reach(users, [9.0, 2.5, 2.0, 1.9, 0.0], 2).groupBy("id").agg(F.sort_array(F.collect_list("ib")).alias("ib"))
     assert {r.id: r.ib for r in reach.collect()} == {1: [1, 2], 2: [1, 2, 3, 4], 3: [1, 2, 3, 4]}
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_best_pairs_are_those_of_a_full_sort(k):
+    rng = np.random.default_rng(5)
+    # Rows with few ties, with many, with nothing else, and with entries left out.
+    scores = np.vstack([rng.normal(size=(20, 200)), rng.integers(0, 3, size=(20, 200)) + rng.random((20, 200)) * 1e-7, np.zeros((2, 200))])
+    scores[rng.random(scores.shape) < 0.3] = -np.inf
+    scores[5, 2:] = scores[6] = -np.inf
+    ids = rng.permutation(1000)[:200]
+    row, col = blocked._best_pairs(scores, ids, k)
+    found = {r: [int(ids[c]) for c in col[row == r]] for r in range(len(scores))}
+    expected = {r: [i for _, i in sorted((-np.floor(s * 1e6 + 0.5) if s >= 0 else np.floor(-s * 1e6 + 0.5), int(i)) for s, i in zip(line, ids) if s > -np.inf)[:k]] for r, line in enumerate(scores)}
+    assert found == expected
