@@ -52,3 +52,17 @@ def test_best_pairs_are_those_of_a_full_sort(k):
     found = {r: [int(ids[c]) for c in col[row == r]] for r in range(len(scores))}
     expected = {r: [i for _, i in sorted((-np.floor(s * 1e6 + 0.5) if s >= 0 else np.floor(-s * 1e6 + 0.5), int(i)) for s, i in zip(line, ids) if s > -np.inf)[:k]] for r, line in enumerate(scores)}
     assert found == expected
+
+
+def test_users_and_their_history_are_read_once(spark):
+    _, _, u, i = made_up_factors(spark, np.random.default_rng(3))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        read.add(1)
+        return x
+
+    counted = F.udf(count, "int").asNondeterministic()
+    seen = spark.createDataFrame([(k, k) for k in range(60)], "user_id int, movie_id int")
+    blocked.dot_topn(u.withColumn("id", counted("id")), i, 4, width=5, seen=seen.withColumn("user_id", counted("user_id")), item_block=40).collect()
+    assert read.value == 120
