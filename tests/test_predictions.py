@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelrank.operators import factors as FX
+from reelrank.plans import serving
 
 
 @pytest.fixture
@@ -30,3 +31,8 @@ def test_errors_join_movies_before_users(tables):
     assert "user_id" in last_join(found) and "movie_id" not in last_join(found)
     r = found.first()
     assert (r.n_scored, r.n_dropped, r.mae) == (2, 2, 0.25)
+
+
+def test_precision_reads_the_ratings_once(spark, tiny_dir):
+    # The relevant rows are stored before the lists are judged, so the result no longer reads the log.
+    assert not [f for f in serving.precision_at_k(spark, tiny_dir).inputFiles() if "ratings" in f]
