@@ -239,14 +239,17 @@ def _movie_genres_once(items: DataFrame) -> DataFrame:
 def user_genre_affinity(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Per (user, genre): how many of the user's ratings fall in the genre, and their mean.
 
-    Ratings are first reduced to (user, movie) sums and counts; the genre list
-    per movie is small and bounded by the genre vocabulary.
+    Ratings are first reduced to (user, movie) sums and counts.  These are brought
+    together by user while each still has its movie's genres as one list.  Sums
+    per genre taken earlier would fill the memory of the tasks that join the
+    movies, and hardly shrink the data, as a task there sees few ratings of a user.
     """
     per_pair = ratings.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    joined = per_pair.join(_movie_genres_once(items), "movie_id")
-    return joined.groupBy("user_id", "genre").agg(
+    genres = items.where(F.col("genres").isNotNull()).select("movie_id", F.array_distinct(split_genres("genres")).alias("genres"))
+    by_user = per_pair.join(genres, "movie_id").select("user_id", "n", "s", "genres").repartition("user_id")
+    return by_user.select("user_id", "n", "s", F.explode("genres").alias("genre")).groupBy("user_id", "genre").agg(
         F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
     )
 

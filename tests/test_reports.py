@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reelrank.operators import analytics as A
 from reelrank.plans import reports as R
 from tests.conftest import assert_same_rows, duck
 
@@ -56,3 +57,12 @@ def test_approx_profile_within_bound(spark, sf_dir):
     for c in ("n_users", "n_movies"):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
     assert approx["min_rating"] == exact["min_rating"] and approx["max_rating"] == exact["max_rating"]
+
+
+def test_genre_sums_are_taken_where_a_user_s_ratings_meet(spark):
+    ratings = spark.createDataFrame([(1, 5, 3.0), (1, 6, 4.0)], "user_id int, movie_id int, rating double")
+    items = spark.createDataFrame([(5, "Drama|War|Drama"), (6, "War"), (7, None)], "movie_id int, genres string")
+    found = A.user_genre_affinity(ratings, items)
+    assert "Exchange hashpartitioning(user_id" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "genre" in line]
+    assert {tuple(r) for r in found.collect()} == {(1, "Drama", 1, 3.0), (1, "War", 2, 3.5)}
