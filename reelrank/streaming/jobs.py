@@ -63,9 +63,18 @@ def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each rating once.
+
+    Few ratings are repeated, so equal ones are brought together before they are grouped.
+    Grouping within each task first would fill its memory and save no rows.
+    """
+    return rows.repartition(*RATING_COLS).dropDuplicates(RATING_COLS)
+
+
 def _store_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Store the distinct ratings of a batch that no earlier batch had, and return them."""
-    spark, new = batch.sparkSession, batch.dropDuplicates(RATING_COLS).alias("new")
+    spark, new = batch.sparkSession, _distinct(batch).alias("new")
     if batch_id:
         earlier = _read_batches(spark, path, ROWS_SCHEMA, before=batch_id).alias("old")
         # The time can be missing.

@@ -134,3 +134,13 @@ def test_latest_ratings_keep_no_rows_in_memory(spark, tmp_path):
 def test_leaderboard_keeps_no_rows_in_memory(spark, tmp_path):
     job = lambda *where: S.top_rated_stream(*where, min_ratings=3)
     _check_repeats(spark, tmp_path, job, S.current_top_rated, ["rank", "movie_id", "n_ratings", "avg_rating"], [(1, 7, 3, 3.0)])
+
+
+def test_ratings_are_brought_together_before_they_are_grouped(spark):
+    rows = spark.createDataFrame([(1, 1, 4.0, 100), (1, 1, 4.0, 100), (1, 1, 4.0, None), (1, 1, 4.0, None), (2, 1, 4.0, 100)], S.ROWS_SCHEMA)
+    distinct = S._distinct(rows)
+    assert sorted(map(tuple, distinct.collect()), key=str) == [(1, 1, 4.0, 100), (1, 1, 4.0, None), (2, 1, 4.0, 100)]
+    # Plans are printed from the last step to the first.
+    plan = distinct._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    after, before = plan.split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
