@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,3 +197,34 @@ def test_only_tiles_of_an_over_budget_block_are_sliced(spark):
         mine = got[got.row == q].sort_values("rank")
         assert list(mine.neighbor) == [c for _, c in want]
         assert np.allclose(mine.score, [-s for s, _ in want], atol=1e-6)
+
+
+def test_every_row_is_copied_to_a_few_tiles_only(spark, monkeypatch):
+    """Each copy is shuffled, so 20,000 short rows must not be cut into many blocks."""
+    from reelrank.operators import blocked
+
+    sent, spread = [], blocked.spread_tiles
+
+    def counted(tiles, *args):
+        sent.append(tiles.count())
+        return spread(tiles, *args)
+
+    monkeypatch.setattr(blocked, "spread_tiles", counted)
+    entries = spark.range(20_000).select(F.col("id").alias("row"), F.expr("id % 5000 AS col"), F.lit(1.0).alias("val"))
+    found = sparse_cosine_topk(entries, entries.select("row"), 1, parallelism=1)
+    assert sent[0] <= 3 * 20_000
+    assert found.where("score > 0.999 AND neighbor = IF(row < 5000, row + 5000, row % 5000)").count() == 20_000
+
+
+def test_tiles_scored_in_parts_give_the_same_lists(monkeypatch):
+    from reelrank.operators import blocked
+
+    rng = np.random.default_rng(5)
+    side, row = np.repeat([0, 1], 600), np.concatenate([rng.integers(0, 90, 600), rng.integers(100, 190, 600)])
+    tile = pd.DataFrame({"qb": 0, "cb": 1, "ns": 1, "side": side, "row": row, "col": rng.integers(0, 40, 1200)})
+    tile = tile.drop_duplicates(["row", "col"]).assign(val=lambda t: t["col"] % 5 + 1.0)
+    lists = lambda: blocked._cosine_tile_fn(4, symmetric=True)(tile).sort_values(["q", "c"]).reset_index(drop=True)
+    whole = lists()
+    monkeypatch.setattr(blocked, "_SCORE_CHUNK", 700)
+    assert whole["q"].nunique() == tile["row"].nunique()
+    pd.testing.assert_frame_equal(lists(), whole)
