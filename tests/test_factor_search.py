@@ -66,3 +66,19 @@ def test_users_and_their_history_are_read_once(spark):
     seen = spark.createDataFrame([(k, k) for k in range(60)], "user_id int, movie_id int")
     blocked.dot_topn(u.withColumn("id", counted("id")), i, 4, width=5, seen=seen.withColumn("user_id", counted("user_id")), item_block=40).collect()
     assert read.value == 120
+
+
+def test_items_are_copied_to_few_blocks_of_users(spark, monkeypatch):
+    """Each copy is shuffled, so 20,000 users must not be cut into many blocks."""
+    sent, spread = [], blocked.spread_tiles
+
+    def counted(tiles, *args):
+        sent.append(tiles.count())
+        return spread(tiles, *args)
+
+    monkeypatch.setattr(blocked, "spread_tiles", counted)
+    users = spark.range(20_000).select("id", F.expr("array(1.0D, 1 + id / 20000)").alias("features"))
+    items = spark.range(3000).select("id", F.expr("array(1.0D, id / 3000)").alias("features"))
+    best = blocked.dot_topn(users, items, 1, width=2, parallelism=1)
+    assert best.where("item = 2999").count() == 20_000
+    assert sum(sent) <= 20_000 + 2 * 3000
